@@ -99,15 +99,8 @@ def result_count(parsed: Column, profile: Column) -> Column:
     return F.greatest(F.coalesce(n, F.lit(0)), F.lit(0))
 
 
-def read_place_responses(responses: DataFrame) -> DataFrame:
-    """One row per maps local result of a good page, with its position.
-
-    Only 'places' pages with status 200 and a JSON-object body; copies of a
-    page count once.
-    """
-    pages = parse_bodies(
-        distinct_pages(responses.filter((F.col("profile") == PLACES) & (F.col("status") == 200)))
-    )
+def flatten_places(pages: DataFrame) -> DataFrame:
+    """One row per local result of parsed maps pages, with its 0-based position."""
     nxt = F.col("parsed.serpapi_pagination.next")
     return pages.select(
         "run_id", "entity_type", "neighborhood", "hood_idx", "query", "page", "fetched_at",
@@ -121,17 +114,8 @@ def read_place_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_web_responses(responses: DataFrame) -> DataFrame:
-    """One row per web result of a good page, with its position and the page's size.
-
-    Profiles web, supermarket and smart; status 200 and a JSON-object body;
-    copies of a page count once. A missing or null ``web`` gives no rows.
-    """
-    pages = parse_bodies(
-        distinct_pages(
-            responses.filter(F.col("profile").isin(*WEB_PROFILES) & (F.col("status") == 200))
-        )
-    )
+def flatten_web(pages: DataFrame) -> DataFrame:
+    """One row per web result of parsed web pages, with its position and the page's size."""
     results = F.col("parsed.web.results")
     return pages.select(
         "run_id", "profile", "entity_type", "neighborhood", "hood_idx", "query", "page",
@@ -142,3 +126,28 @@ def read_web_responses(responses: DataFrame) -> DataFrame:
         "page_results", "fetched_at",
         "r.title", "r.url", "r.description", "r.extra_snippets",
     )
+
+
+def good_pages(responses: DataFrame, profiles: tuple[str, ...]) -> DataFrame:
+    """Distinct, parsed pages of the given profiles with status 200."""
+    return parse_bodies(
+        distinct_pages(responses.filter(F.col("profile").isin(*profiles) & (F.col("status") == 200)))
+    )
+
+
+def read_place_responses(responses: DataFrame) -> DataFrame:
+    """One row per maps local result of a good page, with its position.
+
+    Only 'places' pages with status 200 and a JSON-object body; copies of a
+    page count once.
+    """
+    return flatten_places(good_pages(responses, (PLACES,)))
+
+
+def read_web_responses(responses: DataFrame) -> DataFrame:
+    """One row per web result of a good page, with its position and the page's size.
+
+    Profiles web, supermarket and smart; status 200 and a JSON-object body;
+    copies of a page count once. A missing or null ``web`` gives no rows.
+    """
+    return flatten_web(good_pages(responses, WEB_PROFILES))
