@@ -48,16 +48,23 @@ def _null(type_name: str) -> Column:
     return F.lit(None).cast(type_name)
 
 
+def _typed(df: DataFrame, name: str, parse, type_name: str) -> Column:
+    """A column already of ``type_name`` as is; stored text parsed with ``parse``."""
+    if df.schema[name].dataType.simpleString() == type_name:
+        return F.col(name)
+    return parse(name)
+
+
 def conform_places(df: DataFrame) -> DataFrame:
     """Stored place listings in the master schema."""
     return df.select(
         "name", "category", "neighborhood", "full_address", "phone",
-        typed_rating("rating").alias("rating"),
-        typed_review_count("review_count").alias("review_count"),
+        _typed(df, "rating", typed_rating, "double").alias("rating"),
+        _typed(df, "review_count", typed_review_count, "bigint").alias("review_count"),
         F.col("website").alias("website_url"),
         "google_maps_url", "links_on_site",
         F.lit(SOURCE_MAPS).alias("source"),
-        typed_scraped_at("scraped_at").alias("scraped_at"),
+        _typed(df, "scraped_at", typed_scraped_at, "timestamp").alias("scraped_at"),
         F.lit("place_listings").alias("source_table"),
         *ARRIVAL,
     )
@@ -68,13 +75,13 @@ def conform_web(df: DataFrame) -> DataFrame:
     return df.select(
         "name", "category", "neighborhood",
         F.col("address").alias("full_address"), "phone",
-        typed_rating("rating").alias("rating"),
+        _typed(df, "rating", typed_rating, "double").alias("rating"),
         _null("bigint").alias("review_count"),
         F.col("url").alias("website_url"),
         _null("string").alias("google_maps_url"),
         "links_on_site",
         F.lit(SOURCE_WEB).alias("source"),
-        typed_scraped_at("scraped_at").alias("scraped_at"),
+        _typed(df, "scraped_at", typed_scraped_at, "timestamp").alias("scraped_at"),
         F.lit("web_listings").alias("source_table"),
         *ARRIVAL,
     )
@@ -85,12 +92,12 @@ def conform_market(df: DataFrame, profiles: Sequence[str] = ("supermarket",)) ->
     return df.filter(F.col("profile").isin(*profiles)).select(
         "name", "category", "neighborhood",
         F.col("address").alias("full_address"), "phone",
-        typed_rating("rating").alias("rating"),
+        _typed(df, "rating", typed_rating, "double").alias("rating"),
         _null("bigint").alias("review_count"),
         F.col("url").alias("website_url"),
         "google_maps_url", "links_on_site",
         F.lit(SOURCE_WEB).alias("source"),
-        typed_scraped_at("scraped_at").alias("scraped_at"),
+        _typed(df, "scraped_at", typed_scraped_at, "timestamp").alias("scraped_at"),
         F.lit("market_listings").alias("source_table"),
         *ARRIVAL,
     )

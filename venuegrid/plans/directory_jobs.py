@@ -115,3 +115,18 @@ def neighborhood_contact_coverage_from(spark: SparkSession, root: str) -> DataFr
         F.count_if(valid).alias("valid_phone"),
         F.count_if(valid & F.col("_logged").isNull()).alias("uncontacted"),
     )
+
+
+def venue_identity_clusters_from(spark: SparkSession, root: str) -> DataFrame:
+    """Master inputs grouped into venues by shared phone or website host."""
+    from venuegrid.operators.clusters import venue_identity_clusters
+
+    cleaned = null_sentinels(_union(spark, root)).filter(F.col("name").isNotNull())
+    return venue_identity_clusters(cleaned)
+
+
+def term_validity_model_from(spark: SparkSession, root: str) -> DataFrame:
+    """Validity and slug of every search term, predicted where the reply is unusable."""
+    from venuegrid.operators.term_model import term_validity
+
+    return term_validity(read_table(spark, root, "search_terms"))

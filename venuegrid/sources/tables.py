@@ -93,3 +93,13 @@ def read_stored_listings(spark: SparkSession, root: str) -> DataFrame:
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def table_stream_path(root: str, name: str) -> str:
+    """A file-stream path for a table's dataset.
+
+    File streams need a folder or a glob; a one-character class on the last
+    letter of the name matches the table's dataset whether it is a single
+    file or a folder of part files.
+    """
+    return f"{root.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
