@@ -6,7 +6,7 @@ whole-stage code generation and never start a Python worker.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuegrid.constants import CASE_RUN_RE, DECIMAL_RE, ISO_TS_RE, TAG_RE, WS
@@ -26,14 +26,34 @@ def blank_to_null(c: Column | str) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
+def clean_text_or_empty(c: Column | str) -> Column:
+    """``clean_text`` without the final empty-to-null step."""
+    no_tags = F.regexp_replace(_col(c), TAG_RE, "")
+    collapsed = F.regexp_replace(no_tags, f"{WS}+", " ")
+    # Every whitespace run is now one space, so trimming spaces trims all.
+    return F.trim(collapsed)
+
+
 def clean_text(c: Column | str) -> Column:
     """Delete markup tags, collapse whitespace runs to one space and trim.
 
-    Character entities stay encoded; an empty result is null.
+    Character entities stay encoded; an empty result is null. To clean many
+    columns of a DataFrame prefer ``clean_columns``, which evaluates each
+    cleaning once.
     """
-    no_tags = F.regexp_replace(_col(c), TAG_RE, "")
-    collapsed = F.regexp_replace(no_tags, f"{WS}+", " ")
-    return blank_to_null(F.regexp_replace(collapsed, "^ | $", ""))
+    return blank_to_null(clean_text_or_empty(c))
+
+
+def clean_columns(df: DataFrame, columns, null_texts=()) -> DataFrame:
+    """Clean text columns in place; empty results and ``null_texts`` become null.
+
+    The cleaning runs in one projection and the null tests in the next, so
+    each regular expression is evaluated once per value (a test and a value
+    built from the same expression in one projection would evaluate it twice).
+    """
+    cleaned = df.withColumns({c: clean_text_or_empty(c) for c in columns})
+    drop = ("",) + tuple(null_texts)
+    return cleaned.withColumns({c: F.when(~F.col(c).isin(*drop), F.col(c)) for c in columns})
 
 
 def title_case(c: Column | str) -> Column:
@@ -43,15 +63,17 @@ def title_case(c: Column | str) -> Column:
     cased letter is title-cased. Uncased characters (digits, apostrophes,
     hyphens, Ethiopic script) are unchanged.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(CASE_RUN_RE), 0)
+    x = _col(c)
+    runs = F.regexp_extract_all(x, F.lit(CASE_RUN_RE), 0)
     cased = r"^[\p{Lu}\p{Ll}\p{Lt}]"
-    return F.when(
-        _col(c).isNotNull(),
-        F.array_join(
-            F.transform(runs, lambda r: F.when(r.rlike(cased), F.initcap(r)).otherwise(r)),
-            "",
-        ),
+    by_runs = F.array_join(
+        F.transform(runs, lambda r: F.when(r.rlike(cased), F.initcap(r)).otherwise(r)),
+        "",
     )
+    # initcap title-cases after spaces only; it agrees with the rule above
+    # unless a cased letter follows an uncased character other than a space.
+    needs_runs = x.rlike(r"[^\p{Lu}\p{Ll}\p{Lt} ][\p{Lu}\p{Ll}\p{Lt}]")
+    return F.when(needs_runs, by_runs).otherwise(F.initcap(x))
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -68,8 +68,9 @@ def venue_identity_clusters(master_inputs: DataFrame) -> DataFrame:
     the smallest member's (source_table, run_id, hood_idx, page, pos),
     joined by '/'.
     """
-    nodes = master_inputs.select(F.struct(*IDENTITY).alias("node")).distinct()
-    edges = node_keys(master_inputs)
+    require_checkpoint_dir(master_inputs.sparkSession)
+    edges = node_keys(master_inputs).checkpoint(eager=True)
+    nodes = master_inputs.select(F.struct(*IDENTITY).alias("node")).distinct().checkpoint(eager=True)
     labels = connected_labels(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = labels.join(sizes, "label")

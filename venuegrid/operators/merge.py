@@ -22,7 +22,7 @@ from venuegrid.constants import (
     SOURCE_WEB,
     UNKNOWN_HOOD,
 )
-from venuegrid.functions.text import clean_text, title_case
+from venuegrid.functions.text import clean_columns, title_case
 from venuegrid.operators.ranking import first_per_group, newest_first, nulls_last
 from venuegrid.sources.tables import (
     LISTING_TABLES,
@@ -150,11 +150,7 @@ def drop_reference_sites(df: DataFrame, sites: Sequence[str] = REFERENCE_SITES)
 
 def null_sentinels(df: DataFrame, columns: Sequence[str] = CLEANED_COLUMNS) -> DataFrame:
     """Clean the text columns and turn 'nan', 'None' and empty results into null."""
-    def fix(c: str) -> Column:
-        t = clean_text(F.col(c))
-        return F.when(~t.isin(*NULL_SENTINELS), t)
-
-    return df.withColumns({c: fix(c) for c in columns})
+    return clean_columns(df, columns, NULL_SENTINELS)
 
 
 def first_gazetteer_hit(text: Column, gazetteer: Sequence[str] = GAZETTEER) -> Column:
@@ -176,18 +172,7 @@ def is_generic_hood(h: Column) -> Column:
     )
 
 
-def resolve_neighborhood(
-    neighborhood: Column, full_address: Column, name: Column, gazetteer: Sequence[str] = GAZETTEER
-) -> Column:
-    """Resolved, title-cased neighbourhood of a cleaned master row.
-
-    A known value wins; else the first gazetteer entry found in the address
-    and name; else 'Unknown/Other' for a generic value; else the value itself.
-    """
-    h = F.lower(neighborhood)
-    text = F.concat(
-        F.coalesce(F.lower(full_address), F.lit("")), F.lit(" "), F.coalesce(F.lower(name), F.lit(""))
-    )
+def _resolve(h: Column, text: Column, gazetteer: Sequence[str]) -> Column:
     known = h.isin(*gazetteer)
     return (
         F.when(known, title_case(h))
@@ -200,14 +185,41 @@ def resolve_neighborhood(
     )
 
 
+def _search_text(full_address: Column, name: Column) -> Column:
+    return F.concat(
+        F.coalesce(F.lower(full_address), F.lit("")), F.lit(" "), F.coalesce(F.lower(name), F.lit(""))
+    )
+
+
+def resolve_neighborhood(
+    neighborhood: Column, full_address: Column, name: Column, gazetteer: Sequence[str] = GAZETTEER
+) -> Column:
+    """Resolved, title-cased neighbourhood of a cleaned master row.
+
+    A known value wins; else the first gazetteer entry found in the address
+    and name; else 'Unknown/Other' for a generic value; else the value itself.
+    """
+    return _resolve(F.lower(neighborhood), _search_text(full_address, name), gazetteer)
+
+
+def with_resolved_neighborhood(df: DataFrame, gazetteer: Sequence[str] = GAZETTEER) -> DataFrame:
+    """Replace ``neighborhood`` by its resolved value.
+
+    The lower-cased value and search text are built in their own projection,
+    so the gazetteer tests read them instead of rebuilding them per entry.
+    """
+    staged = df.withColumns({
+        "_h": F.lower("neighborhood"),
+        "_text": _search_text(F.col("full_address"), F.col("name")),
+    })
+    return staged.withColumn("neighborhood", _resolve(F.col("_h"), F.col("_text"), gazetteer)).drop("_h", "_text")
+
+
 def prepare_master_inputs(union: DataFrame) -> DataFrame:
     """Rows that enter the dedup: reference sites dropped, texts cleaned,
     unnamed rows dropped, neighbourhood resolved."""
     cleaned = null_sentinels(drop_reference_sites(union)).filter(F.col("name").isNotNull())
-    return cleaned.withColumn(
-        "neighborhood",
-        resolve_neighborhood(F.col("neighborhood"), F.col("full_address"), F.col("name")),
-    )
+    return with_resolved_neighborhood(cleaned)
 
 
 def dedup_latest(inputs: DataFrame) -> DataFrame:

@@ -44,18 +44,6 @@ def newest_first(ts: Column) -> Column:
     return F.coalesce(-F.unix_micros(ts), F.lit(0))
 
 
-def _prefix_counts(batches):
-    """Running count of rows before each distinct key, within one sorted partition."""
-    seen = 0
-    for batch in batches:
-        n = batch.column("_n")
-        running = pc.cumulative_sum(n) if batch.num_rows else pa.array([], pa.int64())
-        before = pc.add(pc.subtract(running, n), seen) if batch.num_rows else running
-        if batch.num_rows:
-            seen += pc.sum(n).as_py()
-        yield batch.append_column("_before", before.cast(pa.int64()))
-
-
 def global_rank(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
@@ -75,11 +63,27 @@ def global_rank(
     is collected to the driver and no task sees more than its range.
     """
     require_checkpoint_dir(df.sparkSession)
+    # The input is read twice (key counts, then the join back); materialise it once.
+    df = df.checkpoint(eager=True)
     names = [c for c, _ in order]
     sort_cols = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
     counts = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
     with_pid = counts.orderBy(*sort_cols).withColumn("_pid", F.spark_partition_id())
     out_schema = T.StructType(with_pid.schema.fields + [T.StructField("_before", T.LongType())])
+
+    def _prefix_counts(batches):
+        # Running count of rows before each distinct key in one sorted partition.
+        seen = 0
+        for batch in batches:
+            n = batch.column("_n")
+            if batch.num_rows:
+                running = pc.cumulative_sum(n)
+                before = pc.add(pc.subtract(running, n), seen)
+                seen += pc.sum(n).as_py()
+            else:
+                before = pa.array([], pa.int64())
+            yield batch.append_column("_before", before.cast(pa.int64()))
+
     local = with_pid.mapInArrow(_prefix_counts, out_schema).checkpoint(eager=True)
 
     totals = local.groupBy("_pid").agg(F.sum("_n").alias("_tot"))

@@ -17,7 +17,7 @@ from venuegrid.operators.merge import (
     load_listing_sources,
     null_sentinels,
     prepare_master_inputs,
-    resolve_neighborhood,
+    with_resolved_neighborhood,
     union_sources,
 )
 from venuegrid.operators.outreach import read_contact_log
@@ -62,11 +62,7 @@ def null_sentinels_from(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_neighborhood_from(spark: SparkSession, root: str) -> DataFrame:
     """Resolved neighbourhood of every cleaned master input."""
-    cleaned = null_sentinels(_union(spark, root))
-    return cleaned.select(
-        *IDENTITY,
-        resolve_neighborhood(F.col("neighborhood"), F.col("full_address"), F.col("name")).alias("neighborhood"),
-    )
+    return with_resolved_neighborhood(null_sentinels(_union(spark, root))).select(*IDENTITY, "neighborhood")
 
 
 def dedup_latest_from(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,23 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer partitions than that.
+
+    A large dataset split over many files and row groups already scans in
+    many tasks and is returned unchanged; a dataset stored as a few large
+    row groups would otherwise run its per-row parsing on a few cores.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """A stored table, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(root, name)))
 
 
 def read_listing_table(spark: SparkSession, root: str, name: str) -> DataFrame:
