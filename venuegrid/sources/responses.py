@@ -60,16 +60,20 @@ QUERY_KEY = ("run_id", "hood_idx")
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text looks like one complete JSON object.
+    """True when the text is one well-formed JSON object.
 
-    Spark's JSON reader stops after the first value, so text with trailing
-    characters would otherwise count as parsed.
+    ``json_object_keys`` rejects malformed text and non-objects; it stops
+    after the first value, so the shape test rejects trailing characters.
     """
-    return F.coalesce(body.rlike(f"(?s)^{WS}*\\{{.*\\}}{WS}*$"), F.lit(False))
+    shaped = F.coalesce(body.rlike(f"(?s)^{WS}*\\{{.*\\}}{WS}*$"), F.lit(False))
+    return shaped & F.json_object_keys(body).isNotNull()
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``parsed`` (the body as a struct, null when it is not a JSON object)."""
+    """Add ``parsed``: the body as a struct, null when it is not a JSON object.
+
+    A field of the wrong JSON type reads as null without voiding the rest.
+    """
     body = F.col("body")
     parsed = F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})
     return responses.withColumn("parsed", F.when(is_json_object(body), parsed))
@@ -84,13 +88,6 @@ def distinct_pages(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(list(PAGE_KEY))
 
 
-def page_results(parsed: Column, profile: Column) -> Column:
-    """The profile's result array of a parsed body: local_results or web.results."""
-    return F.when(profile == PLACES, F.to_json(parsed["local_results"])).otherwise(
-        F.to_json(parsed["web"]["results"])
-    )
-
-
 def result_count(parsed: Column, profile: Column) -> Column:
     """Number of results in the page (0 when the array is missing, null or empty)."""
     n = F.when(profile == PLACES, F.size(parsed["local_results"])).otherwise(
