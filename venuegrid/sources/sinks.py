@@ -13,12 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options that make a CSV round trip exact: quote every field so an empty
-# string is written as "" and null as nothing, keep surrounding spaces, and
-# allow newlines inside quoted values.
+# Options that make a CSV round trip exact: an empty string is written as ""
+# and null as nothing, surrounding spaces are kept, and values with commas,
+# quotes or newlines are quoted.
 CSV_WRITE = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "emptyValue": '""',
     "nullValue": "",
@@ -26,12 +25,16 @@ CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# On read, only an unquoted empty field is null: the reader reports it as the
+# null marker, while a quoted "" reads as the empty string. (A field holding
+# exactly the marker character would also read as null.)
+NULL_MARKER = "\u0001"
 CSV_READ = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
     "emptyValue": "",
-    "nullValue": None,
+    "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
