@@ -80,10 +80,12 @@ def parse_decimal(c: Column | str) -> Column:
     """Read text as a decimal number after trimming; anything else is null.
 
     Accepts an optional sign, digits with an optional fraction and an optional
-    exponent. 'nan', 'inf', '4,5' and '4.5 stars' give null.
+    exponent. 'nan', 'inf', '4,5' and '4.5 stars' give null. One regular
+    expression both checks the form and strips the surrounding whitespace;
+    its empty result on a mismatch casts to null.
     """
-    t = trim_ws(c)
-    return F.when(t.rlike(DECIMAL_RE), t.try_cast("double"))
+    number = DECIMAL_RE[1:-1]
+    return F.regexp_extract(_col(c), f"^{WS}*({number}){WS}*$", 1).try_cast("double")
 
 
 def parse_whole(c: Column | str) -> Column:

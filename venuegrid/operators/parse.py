@@ -11,14 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuegrid.constants import BLOCKLISTS
-from venuegrid.functions.extract import (
-    address_neighborhood,
-    extract_address,
-    extract_phone,
-    extract_rating,
-    snippet_text,
-)
-from venuegrid.functions.text import blank_to_null, clean_text, trim_ws
+from venuegrid.functions.extract import address_neighborhood, snippet_text
+from venuegrid.constants import ADDRESS_RE, PHONE_RE, RATING_RE
+from venuegrid.functions.text import blank_to_null, clean_text_or_empty, trim_ws
 from venuegrid.functions.urls import host_blocked, maps_link, url_host
 from venuegrid.operators.terms import smart_category
 
@@ -91,8 +86,9 @@ def parse_web_results(results: DataFrame, slug_labels: DataFrame | None = None)
     """Web results as listings under their own profile (no blocklist, no dedup).
 
     ``slug_labels`` (slug, label) names free-text types; without it a slug is
-    read as words. The snippet text is computed once and reused by the three
-    extractors.
+    read as words. The work is staged over projections (snippet text, then
+    raw extracts, then cleaning, then empty-to-null), so each regular
+    expression runs once per value.
     """
     rows = with_snippet_text(results)
     if slug_labels is not None:
@@ -104,19 +100,28 @@ def parse_web_results(results: DataFrame, slug_labels: DataFrame | None = None)
     else:
         rows = rows.withColumn("_term_label", F.lit(None).cast("string"))
     clean = F.col("profile").isin(*CLEANING_PROFILES)
-    name = blank_to_null(F.when(clean, clean_text(F.col("title"))).otherwise(trim_ws(F.col("title"))))
-    description = blank_to_null(F.when(clean, clean_text(F.col("description"))).otherwise(F.col("description")))
     text = F.col("snippet")
-    parsed = rows.select(
+    raw = rows.withColumns({
+        "_name": F.when(clean, clean_text_or_empty(F.col("title"))).otherwise(trim_ws(F.col("title"))),
+        "_desc": F.when(clean, clean_text_or_empty(F.col("description"))).otherwise(F.col("description")),
+        "_addr": F.regexp_extract(text, ADDRESS_RE, 1),
+        "_phone": F.regexp_extract(text, PHONE_RE, 0),
+        "_rating": F.regexp_extract(text, RATING_RE, 1),
+    })
+    tidy = raw.withColumns({
+        "_addr": F.when(clean, clean_text_or_empty(F.col("_addr"))).otherwise(trim_ws(F.col("_addr"))),
+        "_phone": trim_ws(F.col("_phone")),
+    })
+    parsed = tidy.select(
         "run_id", "hood_idx", "page", "pos", "profile", "entity_type",
-        name.alias("name"),
+        blank_to_null(F.col("_name")).alias("name"),
         blank_to_null(F.col("url")).alias("url"),
-        description.alias("description"),
+        blank_to_null(F.col("_desc")).alias("description"),
         category_label(F.col("profile"), F.col("entity_type"), F.col("_term_label")).alias("category"),
         "neighborhood",
-        extract_address(text, clean).alias("address"),
-        extract_phone(text).alias("phone"),
-        extract_rating(text).alias("rating"),
+        blank_to_null(F.col("_addr")).alias("address"),
+        blank_to_null(F.col("_phone")).alias("phone"),
+        F.col("_rating").try_cast("double").alias("rating"),
         "fetched_at",
     )
     return parsed.select(

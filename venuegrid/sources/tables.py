@@ -31,23 +31,41 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
+# Datasets smaller than this are parsed faster in few tasks than shuffled.
+SPREAD_MIN_BYTES = 1 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than that.
+    """Spread rows over all cores when there are fewer partitions than that.
 
     A large dataset split over many files and row groups already scans in
-    many tasks and is returned unchanged; a dataset stored as a few large
-    row groups would otherwise run its per-row parsing on a few cores.
+    many tasks and is returned unchanged.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
 
+def dataset_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table, spread over the cluster's cores."""
-    return spread(spark.read.parquet(table_path(root, name)))
+    """A stored table.
+
+    A dataset of at least a megabyte that scans in fewer tasks than there are
+    cores (a few large row groups) is spread, since its rows go through
+    per-row parsing; well-split datasets and small ones are read as they are.
+    """
+    path = table_path(root, name)
+    df = spark.read.parquet(path)
+    if dataset_bytes(spark, path) >= SPREAD_MIN_BYTES:
+        return spread(df)
+    return df
 
 
 def read_listing_table(spark: SparkSession, root: str, name: str) -> DataFrame:
