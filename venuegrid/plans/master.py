@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuegrid.constants import ARRIVAL
 from venuegrid.operators.merge import (
     MASTER_COLUMNS,
     dedup_latest,
@@ -21,6 +20,7 @@ from venuegrid.operators.merge import (
     union_sources,
 )
 from venuegrid.operators.ranking import global_rank
+from venuegrid.sources import sinks
 
 DIRECTORY_ORDER = (("neighborhood", False), ("category", False), ("rating", True), ("name", False))
 MASTER_SCHEMA = (
@@ -117,16 +117,14 @@ def write_master(master: DataFrame, out_dir: str) -> None:
     JSON keeps null fields and writes non-ASCII text as itself.
     """
     ordered = master.orderBy("rank", "name", "neighborhood")
-    (ordered.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(f"{out_dir}/csv"))
-    ordered.write.mode("overwrite").option("ignoreNullFields", False).json(f"{out_dir}/json")
+    sinks.write_csv(ordered, f"{out_dir}/csv")
+    sinks.write_json(ordered, f"{out_dir}/json")
 
 
 def run_master_job(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Build, write and report the master directory; returns the printed figures."""
     sources = load_listing_sources(spark, root)
-    master = master_directory(spark, sources).checkpoint(eager=True)
+    master = master_directory(spark, sources)
     write_master(master, out_dir)
     audit = merge_audit(sources).first().asDict()
     report = {
@@ -138,7 +136,6 @@ def run_master_job(spark: SparkSession, root: str, out_dir: str) -> dict:
 
 
 __all__ = [
-    "ARRIVAL",
     "DIRECTORY_ORDER",
     "category_counts",
     "directory_order",

@@ -40,7 +40,7 @@ def full_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     listings = refreshed_listings(spark, root)
     for table, rows in listings.items():
         sinks.write_by_type(rows, f"{out_dir}/listings/{table}")
-    master = master_directory(spark, listings).checkpoint(eager=True)
+    master = master_directory(spark, listings)
     write_master(master, f"{out_dir}/master")
     outreach = outreach_list(read_table(spark, root, "campaign_contacts"), read_table(spark, root, "contact_log"))
     sinks.write_csv(outreach, f"{out_dir}/outreach")
