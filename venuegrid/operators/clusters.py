@@ -42,19 +42,31 @@ def node_keys(nodes: DataFrame) -> DataFrame:
 def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest node of each node's component, by min-label propagation.
 
-    ``nodes`` has a struct column ``node``; ``edges`` has (node, key). Runs
-    until no label changes; each round is checkpointed.
+    ``nodes`` has a struct column ``node``; ``edges`` has (node, key). Each
+    round moves labels across keys (key takes the smallest label of its
+    nodes, node the smallest label of its keys) and then lets every node
+    jump to its label's label, so labels travel along long chains in
+    logarithmically many rounds. Labels only ever decrease and always name
+    a node of the same component. Runs until no label changes; each round
+    is checkpointed.
     """
     require_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
     while True:
         key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = edges.join(key_labels, "key").groupBy("node").agg(F.min("klabel").alias("klabel"))
-        updated = labels.join(via_keys, "node", "left").select(
+        moved = labels.join(via_keys, "node", "left").select(
             "node",
             F.least(F.col("label"), F.coalesce(F.col("klabel"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("klabel") < F.col("label"), F.lit(False))).alias("_changed"),
-        ).checkpoint(eager=True)
+            F.col("label").alias("_old"),
+        )
+        hops = moved.select(F.col("node").alias("_hop"), F.col("label").alias("_next"))
+        jumped = moved.join(hops, moved["label"] == hops["_hop"], "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"),
+            "_old",
+        )
+        updated = jumped.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint(eager=True)
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

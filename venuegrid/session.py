@@ -35,14 +35,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder, also registered with the context; error when unset."""
+    """The shared checkpoint folder, registered with the context.
+
+    It is ``spark.checkpoint.dir`` when the cluster names one. Otherwise a
+    ``checkpoints`` folder under the SQL warehouse directory is used, the
+    shared location Spark already writes managed tables to.
+    """
     d = checkpoint_dir(spark)
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or keep state "
-            "need a shared folder (set it on the cluster, or call "
-            "SparkContext.setCheckpointDir)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        d = f"{warehouse.rstrip('/')}/checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d
