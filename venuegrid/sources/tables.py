@@ -97,11 +97,13 @@ def type_listing_columns(df: DataFrame, text_columns: list[str] | None = None) -
             if f.dataType.typeName() == "string" and f.name not in typed and f.name != "source_table"
         ]
     cols = {c: blank_to_null(F.col(c)) for c in text_columns}
-    if "rating" in df.columns:
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    # Columns that already have their type (rows written by a previous run) stay as they are.
+    if types.get("rating") == "string":
         cols["rating"] = typed_rating("rating")
-    if "review_count" in df.columns:
+    if types.get("review_count") == "string":
         cols["review_count"] = typed_review_count("review_count")
-    if "scraped_at" in df.columns:
+    if types.get("scraped_at") == "string":
         cols["scraped_at"] = typed_scraped_at("scraped_at")
     return df.withColumns(cols)
 
