@@ -117,3 +117,23 @@ def test_full_refresh_is_stable(spark):
     assert new_again.filter("is_new").count() == 0
     kept = new_again.select("name", "rating", "scraped_at")
     assert rows_of_df(kept) == rows_of_df(places.select("name", "rating", "scraped_at"))
+
+
+def test_runnable_jobs_write_and_report(spark):
+    import tempfile
+
+    from venuegrid.plans.runs import run_collector, run_link_enrichment, run_outreach
+    from venuegrid.sources import sinks
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-jobs-")
+    summary = run_collector(spark, root, "supermarket", out)
+    assert summary["written"] and summary["coverage"] and summary["neighborhoods"]
+    back = spark.read.parquet(f"{out}/market_listings/supermarket")
+    assert back.count() == summary["coverage"][0]["total"]
+    tally = run_outreach(spark, root, out)
+    listed = sinks.read_csv(spark, f"{out}/outreach", ["row_no", "phone", "display_name", "message", "chat_url"])
+    assert listed.count() == tally["eligible"]
+    first = run_link_enrichment(spark, root, out)
+    rerun = run_link_enrichment(spark, root, out)
+    assert first == rerun
