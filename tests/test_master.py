@@ -1,4 +1,4 @@
-"""The master merge against its reference SQL and hand-worked cases."""
+"""The master merge against its SQL restatements and hand-worked cases."""
 
 from __future__ import annotations
 

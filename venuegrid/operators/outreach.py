@@ -65,11 +65,11 @@ def outreach_tally(contacts: DataFrame, log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     logged = read_contact_log(log).withColumn("_logged", F.lit(True))
-    judged = per_phone.join(logged, "phone", "left")
+    classified = per_phone.join(logged, "phone", "left")
     valid = F.col("phone").isNotNull()
     in_log = valid & F.col("_logged").isNotNull()
     fresh = valid & F.col("_logged").isNull()
-    totals = judged.agg(
+    totals = classified.agg(
         F.sum(F.when(fresh, 1).otherwise(0)).alias("eligible"),
         F.sum(F.when(~valid, F.col("n")).otherwise(0)).alias("invalid_phone"),
         F.sum(F.when(in_log, F.col("n")).otherwise(0)).alias("already_contacted"),

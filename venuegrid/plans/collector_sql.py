@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the response, parsing and stored-listing queries."""
+"""SQL restatements (DuckDB) for the response, parsing and stored-listing queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the contact, outreach and field queries."""
+"""SQL restatements (DuckDB) for the contact, outreach and field queries."""
 
 from __future__ import annotations
 

@@ -103,9 +103,9 @@ def neighborhood_contact_coverage_from(spark: SparkSession, root: str) -> DataFr
     logged = read_contact_log(read_table(spark, root, "contact_log")).select(
         F.col("phone").alias("_phone"), F.lit(True).alias("_logged")
     )
-    judged = master.join(logged, "_phone", "left")
+    classified = master.join(logged, "_phone", "left")
     valid = F.col("_phone").isNotNull()
-    return judged.groupBy("neighborhood").agg(
+    return classified.groupBy("neighborhood").agg(
         F.count(F.lit(1)).alias("venues"),
         F.count_if(F.coalesce(F.col("website_url").startswith("http"), F.lit(False))).alias("with_website"),
         F.count_if(valid).alias("valid_phone"),

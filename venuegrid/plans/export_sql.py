@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the export queries: what a read back must return."""
+"""SQL restatements (DuckDB) for the export queries: what a read back must return."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the master merge queries.
+"""SQL restatements (DuckDB) for the master merge queries.
 
 Each constant restates one query over the stored tables by name
 (place_listings, web_listings, market_listings, contact_log); tests compare

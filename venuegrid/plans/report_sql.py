@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the listing reports."""
+"""SQL restatements (DuckDB) for the listing reports."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
-"""DuckDB expression builders for the reference SQL kept beside each query.
+"""DuckDB expression builders for the SQL restatements kept beside each query.
 
-The reference SQL restates a query's rules in plain SQL over the stored
+A SQL restatement gives a query's rules in plain SQL over the stored
 tables, so tests can compare the Spark plan with an independent statement of
 the same rules. These helpers keep the repeated expressions (cleaning,
 title case, number and time parsing) identical across those statements.
