@@ -56,20 +56,41 @@ def clean_columns(df: DataFrame, columns, null_texts=()) -> DataFrame:
     return cleaned.withColumns({c: F.when(~F.col(c).isin(*drop), F.col(c)) for c in columns})
 
 
+# Characters a final-sigma test looks through (Unicode Case_Ignorable): marks,
+# format and modifier characters, and the apostrophes, dots and colons that
+# may sit inside a word.
+CASE_IGNORABLE = (
+    "['.:\\u00B7\\u0387\\u055F\\u05F4\\u2018\\u2019\\u2024\\u2027\\uFE13\\uFE52\\uFE55"
+    "\\uFF07\\uFF0E\\uFF1A\\p{Mn}\\p{Me}\\p{Cf}\\p{Lm}\\p{Sk}]"
+)
+
+
 def title_case(c: Column | str) -> Column:
     """Title-case like Python's ``str.title``.
 
     A cased letter that follows another cased letter is lower-cased; any other
     cased letter is title-cased. Uncased characters (digits, apostrophes,
-    hyphens, Ethiopic script) are unchanged.
+    hyphens, Ethiopic script) are unchanged. A capital sigma lower-cases to
+    the final form only at the end of a word, judged on the whole text.
     """
     x = _col(c)
     runs = F.regexp_extract_all(x, F.lit(CASE_RUN_RE), 0)
     cased = r"^[\p{Lu}\p{Ll}\p{Lt}]"
-    by_runs = F.array_join(
-        F.transform(runs, lambda r: F.when(r.rlike(cased), F.initcap(r)).otherwise(r)),
-        "",
-    )
+    n = F.size(runs)
+
+    def fix_run(r: Column, i: Column) -> Column:
+        titled = F.initcap(r)
+        # Lower-casing one run alone sees its end as the end of the word; a
+        # sigma there is not final when only case-ignorable characters stand
+        # between it and the next cased letter.
+        medial = (
+            r.endswith("Σ") & (F.length(r) > 1) & (i + 2 < n)
+            & F.coalesce(F.element_at(runs, i + 2).rlike(f"^{CASE_IGNORABLE}+$"), F.lit(False))
+        )
+        fixed = F.when(medial, F.concat(F.substring(titled, F.lit(1), F.length(titled) - 1), F.lit("σ"))).otherwise(titled)
+        return F.when(r.rlike(cased), fixed).otherwise(r)
+
+    by_runs = F.array_join(F.transform(runs, fix_run), "")
     # initcap title-cases after spaces only; it agrees with the rule above
     # unless a cased letter follows an uncased character other than a space.
     needs_runs = x.rlike(r"[^\p{Lu}\p{Ll}\p{Lt} ][\p{Lu}\p{Ll}\p{Lt}]")
