@@ -52,9 +52,17 @@ def labelled_terms(terms: DataFrame) -> DataFrame:
 
 
 def fit_validity(labelled: DataFrame) -> PipelineModel:
-    """Train the validity classifier on the terms with usable replies."""
-    train = _features(labelled.filter("from_model")).withColumn("label", F.col("is_valid").cast("double"))
-    return validity_pipeline().fit(train)
+    """Train the validity classifier on the terms with usable replies.
+
+    The training rows are kept in memory for the fit: the optimiser passes
+    over them once per iteration, and recomputing the reply parsing each
+    time would dominate. A lost block is recomputed from its lineage.
+    """
+    train = _features(labelled.filter("from_model")).withColumn("label", F.col("is_valid").cast("double")).persist()
+    try:
+        return validity_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def text_votes(labelled: DataFrame) -> DataFrame:
