@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from venuegrid import sqlexpr as S
-from venuegrid.constants import BLOCKLISTS, WS
+from venuegrid.constants import BLOCKLISTS, MAPS_URL, WS
+from venuegrid.plans.contact_sql import SLUG_LABELS_SQL
 
 _OBJ = "CASE WHEN try(json_type(body)) = 'OBJECT' AND regexp_matches(body, " + S.q(f"(?s)^{WS}*\\{{.*\\}}{WS}*$") + ") THEN CAST(body AS JSON) END"
 
@@ -207,3 +208,41 @@ READ_STORED_LISTINGS_SQL = (
     + " UNION ALL " + _stored("web_listings", "url", False)
     + " UNION ALL " + _stored("market_listings", "url", False)
 )
+
+
+def _category(label: str) -> str:
+    stem = "regexp_replace(entity_type, 's+$', '')"
+    web = f"upper({stem}[1:1]) || lower({stem}[2:])"
+    words = "replace(entity_type, '_', ' ')"
+    smart = f"coalesce({S.title_case(label)}, {S.title_case(words)})"
+    return (f"CASE WHEN profile = 'web' THEN {web} WHEN profile = 'supermarket' THEN 'Supermarket' "
+            f"WHEN profile = 'smart' THEN {smart} END")
+
+
+CATEGORY_LABEL_SQL = f"""
+SELECT profile, entity_type, {_category('l.label')} AS category
+FROM (SELECT DISTINCT profile, entity_type FROM search_responses
+      WHERE profile IN ('web', 'supermarket', 'smart')) d
+LEFT JOIN ({SLUG_LABELS_SQL}) l ON l.slug = d.entity_type
+"""
+
+_CLEANS = "profile IN ('supermarket', 'smart')"
+
+PARSE_WEB_RESULTS_SQL = f"""
+SELECT run_id, hood_idx, page, pos, profile, entity_type, name, url, description, category, neighborhood,
+       address, phone, rating,
+       CASE WHEN {_CLEANS} THEN {S.q(MAPS_URL)} || {S.form_encode("coalesce(name, '') || ' ' || coalesce(neighborhood, '') || ' Addis Ababa Ethiopia'")} END
+         AS google_maps_url,
+       fetched_at AS scraped_at
+FROM (
+  SELECT s.run_id, s.hood_idx, s.page, s.pos, s.profile, s.entity_type, s.neighborhood, s.fetched_at,
+         CASE WHEN {_CLEANS} THEN {S.clean_text('title')} ELSE NULLIF({S.trim_ws('title')}, '') END AS name,
+         NULLIF(url, '') AS url,
+         CASE WHEN {_CLEANS} THEN {S.clean_text('description')} ELSE NULLIF(description, '') END AS description,
+         {_category('l.label')} AS category,
+         CASE WHEN {_CLEANS} THEN {S.address_of('snippet', True)} ELSE {S.address_of('snippet', False)} END AS address,
+         {S.phone_of('snippet')} AS phone,
+         {S.rating_of('snippet')} AS rating
+  FROM ({_SNIPPET}) s LEFT JOIN ({SLUG_LABELS_SQL}) l ON l.slug = s.entity_type
+) p
+"""

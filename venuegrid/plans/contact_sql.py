@@ -140,3 +140,48 @@ SELECT term_id, raw_input AS corrected, NULLIF(lower({S.trim_ws('raw_input')}),
        true AS is_valid
 FROM search_terms
 """
+
+_REPLY_TEXT = (
+    "regexp_replace(regexp_replace("
+    + S.trim_ws("try(json_extract_string(reply, '$.candidates[0].content.parts[0].text'))")
+    + ", '^```[a-z]*\\n?', ''), '[` \\n]+$', '')"
+)
+_OBJECT_SHAPE = S.q(f"(?s)^{WS}*\\{{.*\\}}{WS}*$")
+
+_REPLIES = f"""
+SELECT term_id, raw_input, requested_at, o,
+       coalesce(json_type(o, '$.label') = 'VARCHAR' AND json_type(o, '$.slug') = 'VARCHAR', false) AS usable
+FROM (
+  SELECT *, CASE WHEN try(json_type(t)) = 'OBJECT' AND regexp_matches(t, {_OBJECT_SHAPE})
+                 THEN CAST(t AS JSON) END AS o
+  FROM (SELECT *, {_REPLY_TEXT} AS t FROM search_terms) s
+) p
+"""
+
+_LOCAL_LABEL = f"NULLIF(lower({S.trim_ws('raw_input')}), '')"
+_LOCAL_SLUG = (
+    f"NULLIF(regexp_replace(regexp_replace(lower({S.trim_ws('raw_input')}), '[^a-z0-9]+', '_', 'g'), "
+    "'^_+|_+$', '', 'g'), '')"
+)
+_MODEL_VALID = (
+    "CASE WHEN json_type(o, '$.is_valid') IS NULL THEN true "
+    "WHEN json_type(o, '$.is_valid') = 'BOOLEAN' THEN CAST(json_extract(o, '$.is_valid') AS BOOLEAN) "
+    "ELSE coalesce(TRY_CAST(json_extract_string(o, '$.is_valid') AS BOOLEAN), false) END"
+)
+
+PARSE_TERM_REPLIES_SQL = f"""
+SELECT term_id,
+       CASE WHEN usable THEN json_extract_string(o, '$.corrected') ELSE raw_input END AS corrected,
+       CASE WHEN usable THEN json_extract_string(o, '$.label') ELSE {_LOCAL_LABEL} END AS label,
+       CASE WHEN usable THEN json_extract_string(o, '$.slug') ELSE {_LOCAL_SLUG} END AS slug,
+       CASE WHEN usable THEN {_MODEL_VALID} ELSE true END AS is_valid,
+       CASE WHEN usable THEN json_extract_string(o, '$.message') END AS message,
+       usable AS from_model
+FROM ({_REPLIES}) r
+"""
+
+SLUG_LABELS_SQL = f"""
+SELECT slug, arg_max(label, (requested_at, term_id)) AS label FROM (
+  SELECT p.*, t.requested_at FROM ({PARSE_TERM_REPLIES_SQL}) p JOIN search_terms t USING (term_id)
+) v WHERE is_valid AND slug IS NOT NULL GROUP BY slug
+"""
