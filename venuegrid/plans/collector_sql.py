@@ -246,3 +246,58 @@ FROM (
   FROM ({_SNIPPET}) s LEFT JOIN ({SLUG_LABELS_SQL}) l ON l.slug = s.entity_type
 ) p
 """
+
+_FIRST_NEW_WEB = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_type, k ORDER BY run_id, hood_idx, page, pos) AS rn
+  FROM (SELECT *, NULLIF({S.trim_ws('url')}, '') AS k FROM ({READ_WEB_RESPONSES_SQL}) w
+        WHERE profile = 'web' AND NOT {S.blocked('url', BLOCKLISTS['web'])}) i
+  WHERE k IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM ({_STORED_WEB_KEYS}) s WHERE s.entity_type = i.entity_type AND s.k = i.k)
+) WHERE rn = 1
+"""
+
+RESUME_MERGE_SQL = f"""
+SELECT entity_type, url, run_id, hood_idx, page, pos, false AS is_new FROM web_listings
+UNION ALL
+SELECT entity_type, url, run_id, hood_idx, page, pos, true AS is_new FROM ({_FIRST_NEW_WEB}) f
+"""
+
+_COUNTED = f"SELECT run_id, hood_idx, page FROM ({PAGE_CUTOFF_SQL}) c WHERE counted"
+
+_STORED_KEYS = f"""
+SELECT DISTINCT 'places' AS profile, entity_type, NULLIF({S.trim_ws('name')}, '') AS k FROM place_listings
+UNION ALL SELECT DISTINCT 'web', entity_type, NULLIF({S.trim_ws('url')}, '') FROM web_listings
+UNION ALL SELECT DISTINCT profile, entity_type, NULLIF({S.trim_ws('url')}, '') FROM market_listings
+"""
+
+_CANDIDATES = f"""
+SELECT 'places' AS profile, entity_type, run_id, hood_idx, page, pos, NULLIF({S.trim_ws('title')}, '') AS k
+FROM ({READ_PLACE_RESPONSES_SQL}) p
+UNION ALL
+SELECT profile, entity_type, run_id, hood_idx, page, pos, NULLIF({S.trim_ws('url')}, '') AS k
+FROM ({READ_WEB_RESPONSES_SQL}) w WHERE NOT ({_BLOCKED})
+"""
+
+_NEW_PER_PAGE = f"""
+SELECT profile, run_id, hood_idx, page, CAST(count(*) AS BIGINT) AS new_results FROM (
+  SELECT *, row_number() OVER (PARTITION BY profile, entity_type, k ORDER BY run_id, hood_idx, page, pos) AS rn
+  FROM ({_CANDIDATES}) c
+  WHERE k IS NOT NULL
+    AND (run_id, hood_idx, page) IN (SELECT (run_id, hood_idx, page) FROM ({_COUNTED}) x)
+    AND NOT EXISTS (SELECT 1 FROM ({_STORED_KEYS}) s
+                    WHERE s.profile = c.profile AND s.entity_type = c.entity_type AND s.k = c.k)
+) f WHERE rn = 1 GROUP BY ALL
+"""
+
+PAGE_YIELD_SQL = f"""
+SELECT m.run_id, m.hood_idx, m.page, m.profile, m.query, CAST(m.n AS BIGINT) AS raw_results,
+       CAST(coalesce(y.new_results, 0) AS BIGINT) AS new_results
+FROM (
+  SELECT run_id, hood_idx, page, profile, query,
+         CASE WHEN profile = 'places' THEN {_arr_len('j', '$.local_results')} ELSE {_arr_len('j', '$.web.results')} END AS n
+  FROM ({_PAGES}) x
+) m
+JOIN ({_COUNTED}) c USING (run_id, hood_idx, page)
+LEFT JOIN ({_NEW_PER_PAGE}) y USING (run_id, hood_idx, page, profile)
+"""
