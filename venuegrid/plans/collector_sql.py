@@ -301,3 +301,62 @@ FROM (
 JOIN ({_COUNTED}) c USING (run_id, hood_idx, page)
 LEFT JOIN ({_NEW_PER_PAGE}) y USING (run_id, hood_idx, page, profile)
 """
+
+
+def _typed_stored(table: str, columns, profile: str | None) -> str:
+    typed = {"rating": S.decimal("rating"), "review_count": S.whole("review_count"), "scraped_at": S.iso_ts("scraped_at")}
+    cols = ", ".join(f"{typed[c]} AS {c}" if c in typed else f"NULLIF({c}, '') AS {c}" for c in columns)
+    where = f" WHERE profile = '{profile}'" if profile else ""
+    return f"SELECT {cols}, run_id, hood_idx, page, pos, false AS is_new FROM {table}{where}"
+
+
+_PLACE_OUT = ("entity_type", "name", "category", "neighborhood", "full_address", "rating", "review_count",
+              "phone", "website", "links_on_site", "google_maps_url", "scraped_at")
+_WEB_OUT = ("entity_type", "name", "url", "description", "category", "neighborhood", "address", "phone",
+            "rating", "links_on_site", "query_type", "scraped_at")
+_MARKET_OUT = ("entity_type", "name", "url", "description", "category", "neighborhood", "address", "phone",
+               "rating", "google_maps_url", "links_on_site", "scraped_at")
+
+
+def _new_rows(parsed: str, key: str, stored_keys: str) -> str:
+    return f"""
+SELECT * EXCLUDE (rn, k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity_type, k ORDER BY run_id, hood_idx, page, pos) AS rn
+  FROM (SELECT *, NULLIF({S.trim_ws(key)}, '') AS k FROM ({parsed}) x) i
+  WHERE k IS NOT NULL
+    AND (run_id, hood_idx, page) IN (SELECT (run_id, hood_idx, page) FROM ({_COUNTED}) c)
+    AND NOT EXISTS (SELECT 1 FROM ({stored_keys}) s WHERE s.entity_type = i.entity_type AND s.k = i.k)
+) WHERE rn = 1
+"""
+
+
+def _ingest_sql(profile: str) -> str:
+    from venuegrid.plans.link_sql import enriched
+
+    if profile == "places":
+        parsed = PARSE_PLACES_SQL
+        stored_keys = f"SELECT DISTINCT entity_type, NULLIF({S.trim_ws('name')}, '') AS k FROM place_listings"
+        new = _new_rows(parsed, "name", stored_keys)
+        cols = _PLACE_OUT
+        new_sel = ", ".join(cols) + ", run_id, hood_idx, page, pos, true AS is_new"
+        stored = _typed_stored("place_listings", cols, None)
+        return f"SELECT {', '.join(cols)}, run_id, hood_idx, page, pos, is_new FROM (" + enriched(
+            f"{stored} UNION ALL SELECT {new_sel} FROM ({new}) n", "website", None, "all_links") + ") e"
+    table = "web_listings" if profile == "web" else "market_listings"
+    where = "" if profile == "web" else f" WHERE profile = '{profile}'"
+    stored_keys = f"SELECT DISTINCT entity_type, NULLIF({S.trim_ws('url')}, '') AS k FROM {table}{where}"
+    parsed = f"SELECT * FROM ({PARSE_WEB_RESULTS_SQL}) p WHERE profile = '{profile}' AND NOT {S.blocked('url', BLOCKLISTS[profile])}"
+    new = _new_rows(parsed, "url", stored_keys)
+    cols = _WEB_OUT if profile == "web" else _MARKET_OUT
+    extra = {"query_type": "entity_type", "links_on_site": "CAST(NULL AS VARCHAR)"}
+    new_sel = ", ".join(f"{extra[c]} AS {c}" if c in extra else c for c in cols) + ", run_id, hood_idx, page, pos, true AS is_new"
+    stored = _typed_stored(table, cols, None if profile == "web" else profile)
+    pick = {"web": "all_links", "supermarket": "supermarket_links", "smart": "smart_links"}[profile]
+    return f"SELECT {', '.join(cols)}, run_id, hood_idx, page, pos, is_new FROM (" + enriched(
+        f"{stored} UNION ALL SELECT {new_sel} FROM ({new}) n", "url", BLOCKLISTS[profile], pick) + ") e"
+
+
+PLACES_INGEST_SQL = _ingest_sql("places")
+WEB_INGEST_SQL = _ingest_sql("web")
+SUPERMARKET_INGEST_SQL = _ingest_sql("supermarket")
+SMART_INGEST_SQL = _ingest_sql("smart")

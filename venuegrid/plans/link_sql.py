@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from venuegrid import sqlexpr as S
-from venuegrid.constants import SOCIAL_RULES
+from venuegrid.constants import BLOCKLISTS, SOCIAL_RULES
 
 _HIDDEN = (
     r"(?is)<!--.*?(?:-->|$)"
@@ -104,3 +104,45 @@ SELECT p.run_id, p.hood_idx, p.page, p.pos, p.website,
             THEN ls.links ELSE NULLIF(p.links_on_site, '') END AS links_on_site
 FROM place_listings p LEFT JOIN ({LINK_SETS_SQL}) ls ON ls.page_url = p.website
 """
+
+_HARVESTED = f"""
+SELECT page_url, CASE WHEN len(s) > 0 THEN array_to_string(s, ' | ') END AS all_links,
+       CASE WHEN len(s) > 0 THEN array_to_string({_social(*_SM)}, ' | ') END AS supermarket_links,
+       CASE WHEN len(s) > 0 THEN array_to_string({_social(*_ST)}, ' | ') END AS smart_links
+FROM ({_SETS}) x
+"""
+
+
+def _pending(url: str, blocklist) -> str:
+    cond = f"coalesce(starts_with({url}, 'http'), false) AND coalesce(links_on_site = '', true)"
+    if blocklist:
+        cond += f" AND NOT {S.blocked(url, blocklist)}"
+    return f"({cond})"
+
+
+def enriched(rows_sql: str, url: str, blocklist, pick: str) -> str:
+    """Rows with links filled for pending rows from the harvested page links."""
+    pending = _pending(url, blocklist)
+    return f"""
+SELECT r.* EXCLUDE (links_on_site),
+       CASE WHEN {pending} THEN h.{pick} ELSE NULLIF(r.links_on_site, '') END AS links_on_site,
+       ({pending} AND h.{pick} IS NOT NULL) AS filled
+FROM ({rows_sql}) r LEFT JOIN ({_HARVESTED}) h ON {pending} AND h.page_url = r.{url}
+"""
+
+
+def _enrichment_part(table: str, url: str, blocklist, pick: str, where: str = "") -> str:
+    rows = f"SELECT run_id, hood_idx, page, pos, {url}, links_on_site FROM {table}{where}"
+    return (f"SELECT '{table}' AS source_table, run_id, hood_idx, page, pos, {url} AS url, links_on_site, filled "
+            f"FROM ({enriched(rows, url, blocklist, pick)}) e")
+
+
+LINK_ENRICHMENT_SQL = " UNION ALL ".join([
+    _enrichment_part("place_listings", "website", None, "all_links"),
+    _enrichment_part("web_listings", "url", BLOCKLISTS["web"], "all_links"),
+    _enrichment_part("market_listings", "url", BLOCKLISTS["supermarket"], "supermarket_links",
+                     " WHERE profile = 'supermarket'"),
+    _enrichment_part("market_listings", "url", BLOCKLISTS["smart"], "smart_links", " WHERE profile = 'smart'"),
+    "SELECT 'market_listings', run_id, hood_idx, page, pos, url, NULLIF(links_on_site, ''), false "
+    "FROM market_listings WHERE profile IS NULL OR profile NOT IN ('supermarket', 'smart')",
+])
