@@ -137,3 +137,22 @@ def test_runnable_jobs_write_and_report(spark):
     first = run_link_enrichment(spark, root, out)
     rerun = run_link_enrichment(spark, root, out)
     assert first == rerun
+
+
+def test_master_job_writes_directory_and_reports(spark):
+    import tempfile
+
+    from venuegrid.plans.master import run_master_job
+    from venuegrid.sources import sinks
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="run-master-")
+    report = run_master_job(spark, root, out)
+    assert 0 < report["audit"]["final_rows"] <= report["audit"]["raw_rows"]
+    assert len(report["top_neighborhoods"]) <= 15 and len(report["top_categories"]) <= 10
+    columns = ["name", "category", "neighborhood", "full_address", "phone", "rating", "review_count",
+               "website_url", "google_maps_url", "links_on_site", "source", "scraped_at", "rank"]
+    back = sinks.read_csv(spark, f"{out}/csv", columns)
+    assert back.count() == report["audit"]["final_rows"]
+    json_back = spark.read.json(f"{out}/json")
+    assert json_back.count() == report["audit"]["final_rows"]
