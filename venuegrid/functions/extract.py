@@ -53,5 +53,5 @@ def address_neighborhood(address: Column | str) -> Column:
     """The second-to-last comma segment of a maps address, or the only segment."""
     parts = F.split(_col(address), ",")
     n = F.size(parts)
-    pick = F.when(n >= 2, F.element_at(parts, n - 1)).otherwise(F.element_at(parts, 1))
+    pick = F.when(n >= 2, F.try_element_at(parts, n - 1)).otherwise(F.try_element_at(parts, F.lit(1)))
     return blank_to_null(trim_ws(pick))

@@ -85,7 +85,7 @@ def title_case(c: Column | str) -> Column:
         # between it and the next cased letter.
         medial = (
             r.endswith("Σ") & (F.length(r) > 1) & (i + 2 < n)
-            & F.coalesce(F.element_at(runs, i + 2).rlike(f"^{CASE_IGNORABLE}+$"), F.lit(False))
+            & F.coalesce(F.try_element_at(runs, i + 2).rlike(f"^{CASE_IGNORABLE}+$"), F.lit(False))
         )
         fixed = F.when(medial, F.concat(F.substring(titled, F.lit(1), F.length(titled) - 1), F.lit("σ"))).otherwise(titled)
         return F.when(r.rlike(cased), fixed).otherwise(r)
