@@ -71,17 +71,19 @@ def url_grams(host: str, path: str) -> np.ndarray:
 
 def fit_urls(blocked: Iterable[str] = BLOCKED, allowed: Iterable[str] = ALLOWED, steps: int = 1000, decay: float = 1e-4) -> np.ndarray:
     """Weights by hashed n-gram, the bias last, that tell ``blocked`` URLs from ``allowed`` ones."""
-    rows = [(u, 1.0) for u in blocked] + [(u, 0.0) for u in allowed]
-    x = np.zeros((len(rows), SIZE + 1), np.float32)
-    for i, (url, _) in enumerate(rows):
-        host, slash, path = url.partition("/")
-        grams = url_grams(host, slash + path)
-        x[i, grams] = 1 / np.sqrt(max(len(grams), 1))
+    rows = [(u.partition("/"), 1.0) for u in blocked] + [(u.partition("/"), 0.0) for u in allowed]
+    grams = [url_grams(host, slash + path) for (host, slash, path), _ in rows]
+    known = np.unique(np.concatenate(grams))
+    x = np.zeros((len(rows), len(known) + 1))
+    for row, found in zip(x, grams):
+        row[np.searchsorted(known, found)] = 1 / np.sqrt(len(found))
     x[:, -1] = 1
-    y, w = np.array([label for _, label in rows]), np.zeros(SIZE + 1)
+    y, w = np.array([label for _, label in rows]), np.zeros(x.shape[1])
     for _ in range(steps):
         w -= 2.0 * (x.T @ (1 / (1 + np.exp(-(x @ w))) - y) / len(rows) + decay * w)
-    return w
+    weights = np.zeros(SIZE + 1)
+    weights[known], weights[-1] = w[:-1], w[-1]
+    return weights
 
 
 def block_score(weights: np.ndarray):
