@@ -16,7 +16,7 @@ from venuegrid.plans.refresh import full_refresh, refreshed_listings
 from venuegrid.plans.master import master_directory
 from venuegrid.sources.tables import read_table
 
-from conftest import rows_of_df
+from row_checks import rows_of_df
 
 RESPONSE_COLUMNS = (
     "run_id bigint, profile string, entity_type string, neighborhood string, hood_idx int, "

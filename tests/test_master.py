@@ -22,7 +22,7 @@ from venuegrid.plans.master import (
 )
 from venuegrid.operators.merge import dedup_latest, drop_reference_sites
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 
 @pytest.fixture(scope="module")

@@ -17,7 +17,7 @@ from venuegrid.plans.export_jobs import write_by_type_from
 from venuegrid.sources import sinks
 from venuegrid.sources.tables import read_table
 
-from conftest import rows_of_df
+from row_checks import rows_of_df
 
 
 def _root(name):

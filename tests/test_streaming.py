@@ -16,7 +16,7 @@ from venuegrid.sources.tables import read_table
 from venuegrid.streaming import jobs as J
 
 from brute import blocked, counted_results
-from conftest import rows_of_df
+from row_checks import rows_of_df
 
 
 def _root(name):

@@ -6,15 +6,6 @@ another city or blocklist is a call argument, not a code change.
 
 from __future__ import annotations
 
-# Sub-cities searched by the collectors, in the order they are visited.
-SUBCITIES = (
-    "Bole", "Kirkos", "Yeka", "Lideta", "Gulele", "Arada", "Kolfe Keranio",
-    "Akaky Kaliti", "Nifas Silk Lafto", "Lemi Kura",
-)
-
-# Venue types collected by the maps and web collectors.
-VENUE_TYPES = ("restaurants", "cafes", "bakeries", "bars", "nightclubs")
-
 # Known neighbourhood names, lower case, in lookup priority order (the first
 # entry found inside an address or name wins).
 GAZETTEER = (

@@ -4,12 +4,8 @@ Two master inputs are the same venue when their normalised phones are equal
 or their website hosts are equal (hosts of aggregators and social sites
 excepted); clusters are the connected components of that relation.
 
-Components are found by min-label propagation on the bipartite graph of
-listings and keys: each key takes the smallest label of its listings, each
-listing the smallest label of its keys, until no label changes. Every step is
-an aggregation combined map-side, so a phone shared by a third of all
-listings costs no more than any other key, and no pair of listings is ever
-emitted. Labels are checkpointed each round to cut the lineage.
+Each key links its listings to the smallest of them, so no pair of listings
+is ever emitted, and the components follow from those links.
 """
 
 from __future__ import annotations
@@ -20,6 +16,7 @@ from pyspark.sql import functions as F
 from venuegrid.constants import BLOCKLISTS, SOCIAL_RULES
 from venuegrid.functions.contacts import normalize_phone
 from venuegrid.functions.urls import contains_any, url_host
+from venuegrid.operators.components import component_stars
 from venuegrid.operators.merge import IDENTITY
 from venuegrid.session import require_checkpoint_dir
 
@@ -39,40 +36,6 @@ def node_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select(node, F.explode(keys).alias("key")).distinct()
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest node of each node's component, by min-label propagation.
-
-    ``nodes`` has a struct column ``node``; ``edges`` has (node, key). Each
-    round moves labels across keys (key takes the smallest label of its
-    nodes, node the smallest label of its keys) and then lets every node
-    jump to its label's label, so labels travel along long chains in
-    logarithmically many rounds. Labels only ever decrease and always name
-    a node of the same component. Runs until no label changes; each round
-    is checkpointed.
-    """
-    require_checkpoint_dir(nodes.sparkSession)
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    while True:
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = edges.join(key_labels, "key").groupBy("node").agg(F.min("klabel").alias("klabel"))
-        moved = labels.join(via_keys, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("klabel"), F.col("label"))).alias("label"),
-            F.col("label").alias("_old"),
-        )
-        hops = moved.select(F.col("node").alias("_hop"), F.col("label").alias("_next"))
-        jumped = moved.join(hops, moved["label"] == hops["_hop"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"),
-            "_old",
-        )
-        updated = jumped.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint(eager=True)
-        changed = updated.filter("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-
-
 def venue_identity_clusters(master_inputs: DataFrame) -> DataFrame:
     """One row per distinct master input with its cluster id and cluster size.
 
@@ -81,9 +44,11 @@ def venue_identity_clusters(master_inputs: DataFrame) -> DataFrame:
     joined by '/'.
     """
     require_checkpoint_dir(master_inputs.sparkSession)
-    edges = node_keys(master_inputs).checkpoint(eager=True)
-    nodes = master_inputs.select(F.struct(*IDENTITY).alias("node")).distinct().checkpoint(eager=True)
-    labels = connected_labels(nodes, edges)
+    keys = node_keys(master_inputs).checkpoint(eager=True)
+    links = keys.join(keys.groupBy("key").agg(F.min("node").alias("first")), "key").select("node", "first")
+    nodes = master_inputs.select(F.struct(*IDENTITY).alias("node")).distinct()
+    labels = nodes.join(component_stars(links), "node", "left").select("node", F.coalesce("component", "node").alias("label"))
+    labels = labels.checkpoint(eager=True)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = labels.join(sizes, "label")
     lbl = F.col("label")

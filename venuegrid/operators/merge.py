@@ -26,8 +26,7 @@ from venuegrid.functions.text import clean_columns, title_case
 from venuegrid.operators.ranking import first_per_group, newest_first, nulls_last
 from venuegrid.sources.tables import (
     LISTING_TABLES,
-    read_table,
-    table_exists,
+    read_table_if_any,
     typed_rating,
     typed_review_count,
     typed_scraped_at,
@@ -104,12 +103,9 @@ def conform_market(df: DataFrame, profiles: Sequence[str] = ("supermarket",)) ->
 
 
 def load_listing_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored listing tables that exist under ``root``; missing ones are skipped."""
-    return {
-        name: read_table(spark, root, name)
-        for name in LISTING_TABLES
-        if table_exists(spark, root, name)
-    }
+    """The stored listing tables under ``root``; missing and empty ones are skipped."""
+    found = {name: read_table_if_any(spark, root, name) for name in LISTING_TABLES}
+    return {name: rows for name, rows in found.items() if rows is not None}
 
 
 def union_sources(sources: Mapping[str, DataFrame], include_smart: bool = False) -> DataFrame | None:

@@ -50,9 +50,8 @@ def outreach_list(
     greeting: str = DEFAULT_GREETING,
 ) -> DataFrame:
     """One row per valid phone not yet contacted: its first contact row, rendered."""
-    fresh = suppress_contacted(contactable(contacts), read_contact_log(log))
-    first = first_per_group(fresh.select("phone", "row_no", "name"), ["phone"], [F.col("row_no")])
-    return render(first, template, greeting).select("row_no", "phone", "display_name", "message", "chat_url")
+    first = first_per_group(contactable(contacts).select("phone", "row_no", "name"), ["phone"], [F.col("row_no")])
+    return render(suppress_contacted(first, read_contact_log(log)), template, greeting).select("row_no", "phone", "display_name", "message", "chat_url")
 
 
 def outreach_tally(contacts: DataFrame, log: DataFrame) -> DataFrame:

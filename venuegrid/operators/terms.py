@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from venuegrid.functions.text import _col, blank_to_null, title_case, trim_ws
 from venuegrid.constants import SLUG_RE
-from venuegrid.sources.responses import is_json_object
+from venuegrid.sources.responses import with_json_object
 
 REPLY_TEXT_PATH = "$.candidates[0].content.parts[0].text"
 
@@ -59,10 +59,7 @@ def parse_term_replies(terms: DataFrame) -> DataFrame:
     used as given (``is_valid`` true when absent); any other reply falls back
     to local normalisation with ``from_model`` false.
     """
-    text = reply_text("reply")
-    parsed = terms.withColumn("_t", text).withColumn(
-        "_v", F.when(is_json_object(F.col("_t")), F.try_parse_json(F.col("_t")))
-    )
+    parsed = with_json_object(terms.withColumn("_t", reply_text("reply")), "_t", "_v")
     v = F.col("_v")
     usable = _is_string(v, "$.label") & _is_string(v, "$.slug")
     has_valid_key = F.try_variant_get(v, "$.is_valid", "variant").isNotNull()

@@ -22,7 +22,7 @@ from venuegrid.operators.ranking import first_per_group
 from venuegrid.operators.terms import slug_labels
 from venuegrid.plans import ingest as I
 from venuegrid.sources.responses import PAGE_KEY, distinct_pages, parse_bodies, read_place_responses, read_web_responses
-from venuegrid.sources.tables import LISTING_TABLES, URL_COLUMN, read_listing_table, read_stored_listings, read_table
+from venuegrid.sources.tables import LISTING_TABLES, URL_COLUMN, read_listing_table, read_stored_listings, read_table, read_table_if_any
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +121,7 @@ def category_label_from(spark: SparkSession, root: str) -> DataFrame:
 def _ingest(spark: SparkSession, root: str, c: I.Collector, pages: bool = True) -> DataFrame:
     terms = read_table(spark, root, "search_terms") if c.profile == "smart" else None
     site = read_table(spark, root, "site_pages") if pages else None
-    return I.ingest(c, _responses(spark, root), read_table(spark, root, c.stored_table), site, terms)
+    return I.ingest(c, _responses(spark, root), read_table_if_any(spark, root, c.stored_table), site, terms)
 
 
 def places_ingest_from(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from venuegrid.operators import outreach as O
 from venuegrid.operators.merge import load_listing_sources
 from venuegrid.operators.terms import normalize_terms, parse_term_replies
 from venuegrid.sources.responses import distinct_pages
-from venuegrid.sources.tables import LISTING_TABLES, URL_COLUMN, read_table
+from venuegrid.sources.tables import LISTING_TABLES, URL_COLUMN, read_contact_lines, read_table
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -76,7 +76,7 @@ def _contacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "contact_log")
+    return read_contact_lines(spark, root)
 
 
 def read_contact_log_from(spark: SparkSession, root: str) -> DataFrame:

@@ -22,12 +22,14 @@ from venuegrid.operators.merge import (
 )
 from venuegrid.operators.outreach import read_contact_log
 from venuegrid.plans.master import (
+    MASTER_SCHEMA,
     category_counts,
     master_directory_from,
+    master_rows,
     merge_audit,
     neighborhood_report,
 )
-from venuegrid.sources.tables import read_table
+from venuegrid.sources.tables import read_contact_lines, read_table
 
 
 def _union(spark: SparkSession, root: str, include_smart: bool = False) -> DataFrame:
@@ -82,14 +84,20 @@ def directory_order_from(spark: SparkSession, root: str) -> DataFrame:
     return master_directory_from(spark, root).select("name", "neighborhood", "category", "rating", "rank")
 
 
+def _unranked(spark: SparkSession, root: str) -> DataFrame:
+    """The directory's rows without their rank."""
+    rows = master_rows(load_listing_sources(spark, root))
+    return spark.createDataFrame([], MASTER_SCHEMA) if rows is None else rows
+
+
 def category_counts_from(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 whole category strings of the master directory."""
-    return category_counts(master_directory_from(spark, root))
+    return category_counts(_unranked(spark, root))
 
 
 def master_neighborhood_report_from(spark: SparkSession, root: str) -> DataFrame:
     """Top 15 neighbourhoods by venues in the master directory."""
-    return neighborhood_report(master_directory_from(spark, root))
+    return neighborhood_report(_unranked(spark, root))
 
 
 def merge_audit_from(spark: SparkSession, root: str) -> DataFrame:
@@ -99,17 +107,18 @@ def merge_audit_from(spark: SparkSession, root: str) -> DataFrame:
 
 def neighborhood_contact_coverage_from(spark: SparkSession, root: str) -> DataFrame:
     """Per resolved neighbourhood: venues, with website, valid phone, not yet contacted."""
-    master = master_directory_from(spark, root).withColumn("_phone", normalize_phone("phone"))
-    logged = read_contact_log(read_table(spark, root, "contact_log")).select(
-        F.col("phone").alias("_phone"), F.lit(True).alias("_logged")
+    # Counted per phone before the log join, so a phone that very many venues share is one row there.
+    per_phone = _unranked(spark, root).groupBy("neighborhood", normalize_phone("phone").alias("phone")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.coalesce(F.col("website_url").startswith("http"), F.lit(False))).alias("sites"),
     )
-    classified = master.join(logged, "_phone", "left")
-    valid = F.col("_phone").isNotNull()
-    return classified.groupBy("neighborhood").agg(
-        F.count(F.lit(1)).alias("venues"),
-        F.count_if(F.coalesce(F.col("website_url").startswith("http"), F.lit(False))).alias("with_website"),
-        F.count_if(valid).alias("valid_phone"),
-        F.count_if(valid & F.col("_logged").isNull()).alias("uncontacted"),
+    logged = read_contact_log(read_contact_lines(spark, root)).withColumn("_logged", F.lit(True))
+    valid = F.col("phone").isNotNull()
+    return per_phone.join(logged, "phone", "left").groupBy("neighborhood").agg(
+        F.sum("n").alias("venues"),
+        F.sum("sites").alias("with_website"),
+        F.sum(F.when(valid, F.col("n")).otherwise(0)).alias("valid_phone"),
+        F.sum(F.when(valid & F.col("_logged").isNull(), F.col("n")).otherwise(0)).alias("uncontacted"),
     )
 
 

@@ -87,23 +87,10 @@ def merge_audit(sources: Mapping[str, DataFrame]) -> DataFrame:
     union = union_sources(sources)
     if union is None:
         return union_empty_audit()
-    prepared = prepare_master_inputs(union)
-    final = dedup_latest(prepared)
-    tagged = (
-        union.select(F.lit(1).alias("raw"), F.lit(0).alias("kept"), F.lit(0).alias("final"))
-        .unionByName(prepared.select(F.lit(0).alias("raw"), F.lit(1).alias("kept"), F.lit(0).alias("final")))
-        .unionByName(final.select(F.lit(0).alias("raw"), F.lit(0).alias("kept"), F.lit(1).alias("final")))
-    )
-    totals = tagged.agg(
-        F.sum("raw").cast("bigint").alias("raw_rows"),
-        F.sum("kept").cast("bigint").alias("kept_rows"),
-        F.sum("final").cast("bigint").alias("final_rows"),
-    )
-    return totals.select(
-        F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"),
-        (F.coalesce("kept_rows", F.lit(0)) - F.coalesce("final_rows", F.lit(0))).alias("duplicates_dropped"),
-        F.coalesce("final_rows", F.lit(0)).alias("final_rows"),
-    )
+    kept = prepare_master_inputs(union).groupBy(F.lower("name").alias("name"), "neighborhood").agg(F.count(F.lit(1)).alias("n"))
+    final = kept.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("kept_rows"), F.count(F.lit(1)).alias("final_rows"))
+    return union.agg(F.count(F.lit(1)).alias("raw_rows")).crossJoin(final).select(
+        "raw_rows", (F.col("kept_rows") - F.col("final_rows")).alias("duplicates_dropped"), "final_rows")
 
 
 def union_empty_audit() -> DataFrame:

@@ -17,7 +17,7 @@ from venuegrid.plans import ingest as I
 from venuegrid.plans.master import master_directory, write_master
 from venuegrid.session import fresh_work_dir
 from venuegrid.sources import sinks
-from venuegrid.sources.tables import read_table
+from venuegrid.sources.tables import read_contact_lines, read_table, read_table_if_any
 
 
 def refreshed_listings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -26,7 +26,7 @@ def refreshed_listings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     pages = read_table(spark, root, "site_pages")
     out = {}
     for c in (I.PLACES, I.WEB, I.SUPERMARKET):
-        rows = I.ingest(c, responses, read_table(spark, root, c.stored_table), pages)
+        rows = I.ingest(c, responses, read_table_if_any(spark, root, c.stored_table), pages)
         rows = rows.drop("is_new")
         if c.stored_table == "market_listings":
             rows = rows.withColumn("profile", F.lit(c.profile))
@@ -42,7 +42,7 @@ def full_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
         sinks.write_by_type(rows, f"{out_dir}/listings/{table}")
     master = master_directory(spark, listings)
     write_master(master, f"{out_dir}/master")
-    outreach = outreach_list(read_table(spark, root, "campaign_contacts"), read_table(spark, root, "contact_log"))
+    outreach = outreach_list(read_table(spark, root, "campaign_contacts"), read_contact_lines(spark, root))
     sinks.write_csv(outreach, f"{out_dir}/outreach")
     return master
 

@@ -17,7 +17,7 @@ from venuegrid.operators.outreach import outreach_list, outreach_tally
 from venuegrid.operators.reports import category_tag_counts, coverage_summary, neighborhood_counts
 from venuegrid.plans import ingest as I
 from venuegrid.sources import sinks
-from venuegrid.sources.tables import LISTING_TABLES, URL_COLUMN, read_table
+from venuegrid.sources.tables import LISTING_TABLES, URL_COLUMN, read_contact_lines, read_table, read_table_if_any
 
 
 def _rows(df: DataFrame) -> list[dict]:
@@ -41,7 +41,7 @@ def run_collector(
     c = I.COLLECTORS[profile]
     terms = read_table(spark, root, "search_terms") if profile == "smart" else None
     rows = I.ingest(
-        c, read_table(spark, root, "search_responses"), read_table(spark, root, c.stored_table),
+        c, read_table(spark, root, "search_responses"), read_table_if_any(spark, root, c.stored_table),
         read_table(spark, root, "site_pages"), terms, refresh, entity_types,
     ).checkpoint(eager=True)
     written = sinks.write_by_type(rows.drop("is_new"), f"{out_dir}/{c.stored_table}/{profile}")
@@ -60,7 +60,7 @@ def run_outreach(
 ) -> dict:
     """Write the outreach list as CSV with a header; return counts by outcome."""
     contacts = read_table(spark, root, "campaign_contacts")
-    log = read_table(spark, root, "contact_log")
+    log = read_contact_lines(spark, root)
     kwargs = {k: v for k, v in (("template", template), ("greeting", greeting)) if v is not None}
     sinks.write_csv(outreach_list(contacts, log, **kwargs), f"{out_dir}/outreach")
     return {r["reason"]: r["rows"] for r in _rows(outreach_tally(contacts, log))}

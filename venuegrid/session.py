@@ -37,14 +37,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the context.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one. Otherwise a
-    ``checkpoints`` folder under the SQL warehouse directory is used, the
-    shared location Spark already writes managed tables to.
+    Raises ValueError when the session has none: intermediate data must lie
+    where every executor can read it.
     """
     d = checkpoint_dir(spark)
     if not d:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        d = f"{warehouse.rstrip('/')}/checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d

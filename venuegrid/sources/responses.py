@@ -11,36 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from venuegrid.functions.text import WS
-
 PLACES = "places"
 WEB_PROFILES = ("web", "supermarket", "smart")
 
-PLACE_RESULT = T.StructType([
-    T.StructField("title", T.StringType()),
-    T.StructField("types", T.ArrayType(T.StringType())),
-    T.StructField("type", T.StringType()),
-    T.StructField("address", T.StringType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("reviews", T.LongType()),
-    T.StructField("phone", T.StringType()),
-    T.StructField("website", T.StringType()),
-    T.StructField("link", T.StringType()),
-])
-
-WEB_RESULT = T.StructType([
-    T.StructField("title", T.StringType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("extra_snippets", T.ArrayType(T.StringType())),
-])
+#: JSON fields of a result, with the type each must have to be read.
+PLACE_RESULT = {
+    "title": "string", "types": "array<string>", "type": "string", "address": "string", "rating": "double", "reviews": "bigint",
+    "phone": "string", "website": "string", "link": "string",
+}
+WEB_RESULT = {"title": "string", "url": "string", "description": "string", "extra_snippets": "array<string>"}
 
-# One schema covers both response shapes; each profile reads its own part.
-BODY_SCHEMA = T.StructType([
-    T.StructField("local_results", T.ArrayType(PLACE_RESULT)),
-    T.StructField("serpapi_pagination", T.StructType([T.StructField("next", T.StringType())])),
-    T.StructField("web", T.StructType([T.StructField("results", T.ArrayType(WEB_RESULT))])),
-])
+#: What ``schema_of_variant`` says of a value that may be read as each type.
+JSON_KINDS = {"string": "^STRING$", "double": "^(BIGINT|DOUBLE|DECIMAL)", "bigint": "^BIGINT$"}
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -59,24 +41,49 @@ PAGE_KEY = ("run_id", "hood_idx", "page")
 QUERY_KEY = ("run_id", "hood_idx")
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the text is one well-formed JSON object.
+def typed(value: Column, path: str, kind: str) -> Column:
+    """The field at ``path`` when it has the JSON type for ``kind``, else null.
+
+    In an array of texts, elements of another type are null.
+    """
+    if kind == "array<string>":
+        return F.transform(F.try_variant_get(value, path, "array<variant>"), lambda x: typed(x, "$", "string"))
+    held = F.schema_of_variant(F.try_variant_get(value, path, "variant")).rlike(JSON_KINDS[kind])
+    return F.when(held, F.try_variant_get(value, path, kind))
+
+
+def typed_results(value: Column, path: str, fields: dict[str, str]) -> Column:
+    """The array at ``path`` as structs, one for each element whatever its type."""
+    return F.transform(
+        F.try_variant_get(value, path, "array<variant>"),
+        lambda x: F.struct(*[typed(x, f"$.{name}", kind).alias(name) for name, kind in fields.items()]))
 
-    ``json_object_keys`` rejects malformed text and non-objects; it stops
-    after the first value, so the shape test rejects trailing characters.
+
+def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` with ``out``: column ``text`` as a variant, null when it is not one JSON object.
+
+    The text is parsed inside brackets, so that anything after the object
+    makes it malformed.
     """
-    shaped = F.coalesce(body.rlike(f"(?s)^{WS}*\\{{.*\\}}{WS}*$"), F.lit(False))
-    return shaped & F.json_object_keys(body).isNotNull()
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    value = F.get(out, F.lit(0))
+    one = (F.size(out) == 1) & F.schema_of_variant(value).startswith("OBJECT")
+    return df.withColumn(out, F.try_variant_get(whole, "$", "array<variant>")).withColumn(out, F.when(one, value))
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``parsed``: the body as a struct, null when it is not a JSON object.
+    """Add ``parsed``: the body as a struct, null when it is not one JSON object.
 
-    A field of the wrong JSON type reads as null without voiding the rest.
+    A field of the wrong JSON type is null, and a result of the wrong type has
+    only null fields; neither affects the rest.
     """
-    body = F.col("body")
-    parsed = F.from_json(body, BODY_SCHEMA, {"mode": "PERMISSIVE"})
-    return responses.withColumn("parsed", F.when(is_json_object(body), parsed))
+    value = F.col("_json")
+    parsed = F.struct(
+        typed_results(value, "$.local_results", PLACE_RESULT).alias("local_results"),
+        F.struct(typed(value, "$.serpapi_pagination.next", "string").alias("next")).alias("serpapi_pagination"),
+        F.struct(typed_results(value, "$.web.results", WEB_RESULT).alias("results")).alias("web"),
+    )
+    return with_json_object(responses, "body", "_json").withColumn("parsed", F.when(value.isNotNull(), parsed)).drop("_json")
 
 
 def distinct_pages(responses: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ saved as CSV; ``read_stored_listings`` types them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,50 +23,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when the table's dataset exists (and so can be read)."""
-    jvm = spark.sparkContext._jvm
-    jsc = spark.sparkContext._jsc
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
-    fs = path.getFileSystem(jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
-
-
-# Datasets smaller than this are parsed faster in few tasks than shuffled.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when there are fewer partitions than that.
-
-    A large dataset split over many files and row groups already scans in
-    many tasks and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored table."""
+    return spark.read.parquet(table_path(root, name))
 
 
-def dataset_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+def read_table_if_any(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A stored table, or None when its dataset is missing or holds no files."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table.
-
-    A dataset of at least a megabyte that scans in fewer tasks than there are
-    cores (a few large row groups) is spread, since its rows go through
-    per-row parsing; well-split datasets and small ones are read as they are.
-    """
-    path = table_path(root, name)
-    df = spark.read.parquet(path)
-    if dataset_bytes(spark, path) >= SPREAD_MIN_BYTES:
-        return spread(df)
-    return df
+def read_contact_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The raw lines of the contact log; none before the first outreach run."""
+    log = read_table_if_any(spark, root, "contact_log")
+    return spark.createDataFrame([], "line string") if log is None else log
 
 
 def read_listing_table(spark: SparkSession, root: str, name: str) -> DataFrame:
