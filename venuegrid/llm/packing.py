@@ -15,6 +15,8 @@ lengths are powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import string
+import struct
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -42,17 +44,33 @@ def word_encoder(path: str, end_id: int):
 
     tokenizer = Tokenizer.from_file(path)
 
-    @lru_cache(1 << 19)
-    def part(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    model, letters = tokenizer.model, string.ascii_letters
 
-    @lru_cache(1 << 19)
+    @lru_cache(None)
+    def seen(letter: str) -> str:
+        """A letter as the model sees it."""
+        text = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        return "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)) if tokenizer.pre_tokenizer else text
+
+    def direct(word: str) -> bytes:
+        ids = [x.id for x in model.tokenize("".join(map(seen, word)))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def whole(word: str) -> bytes:
+        ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    # Where a word is one piece to the tokenizer, its letters can go to the model at once.
+    plain = direct(letters) == whole(letters)
+    points = lru_cache(1 << 12)(whole)
+
+    @lru_cache(1 << 20)
     def encoded(word: str) -> bytes:
-        # Letters and the points after them are tokens of their own.
-        core = word.rstrip(".,")
-        if core != word and core.isalpha():
-            return part(core) + part(word[len(core):])
-        return part(word)
+        core = word.rstrip(".,;:!?%&$#*")
+        # Latin letters never combine with each other (dotted I has a mark of its own in lower case); the points after them are tokens of their own.
+        if plain and core.isalpha() and max(core) < "\u0250" and "\u0130" not in core:
+            return direct(core) + points(word[len(core):])
+        return whole(word)
 
     end = np.array([end_id], "<u4").tobytes()
     return lambda text: b"".join(map(encoded, text.replace("\n", " ").split(" "))) + end
