@@ -16,6 +16,16 @@ GAZETTEER = (
     "bisrate gebriel", "sar bet", "mexico",
 )
 
+# The sub-cities that collectors search, in the order that hood_idx counts them from 0.
+SUB_CITIES = (
+    "Bole", "Kirkos", "Yeka", "Lideta", "Gulele", "Arada", "Kolfe Keranio",
+    "Akaky Kaliti", "Nifas Silk Lafto", "Lemi Kura",
+)
+
+# Days after which a stored listing is due for collection again, by venue type.
+MAX_AGE_DAYS = {"bars": 30, "nightclubs": 30}
+DEFAULT_MAX_AGE_DAYS = 60
+
 # Aggregator hosts every web collector skips.
 CORE_AGGREGATORS = (
     "tripadvisor.com", "yelp.com", "foursquare.com", "zomato.com", "google.com",

@@ -10,28 +10,35 @@ is ever emitted, and the components follow from those links.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuegrid.constants import BLOCKLISTS, SOCIAL_RULES
+from venuegrid.constants import BLOCKLISTS, LINK_SEP, SOCIAL_RULES, UNKNOWN_HOOD
 from venuegrid.functions.contacts import normalize_phone
+from venuegrid.functions.text import blank_to_null
 from venuegrid.functions.urls import contains_any, url_host
 from venuegrid.operators.components import component_stars
-from venuegrid.operators.merge import IDENTITY
+from venuegrid.operators.merge import IDENTITY, null_sentinels, prepare_master_inputs, with_resolved_neighborhood
+from venuegrid.operators.ranking import newest_first, nulls_last
 from venuegrid.session import require_checkpoint_dir
 
 SHARED_HOST_EXCLUDED = tuple(BLOCKLISTS["smart"]) + tuple(SOCIAL_RULES["smart"][0])
 
 
+def venue_host(url: Column | str) -> Column:
+    """The host by which a listing is known, null when aggregators and social sites share it."""
+    host = url_host(url)
+    return F.when(~contains_any(host, SHARED_HOST_EXCLUDED), host)
+
+
 def node_keys(nodes: DataFrame) -> DataFrame:
     """(node, key) pairs: 'p:' + normalised phone and 'h:' + venue host."""
     node = F.struct(*IDENTITY).alias("node")
     phone = normalize_phone("phone")
-    host = url_host("website_url")
-    host_ok = host.isNotNull() & ~F.coalesce(contains_any(host, SHARED_HOST_EXCLUDED), F.lit(False))
+    host = venue_host("website_url")
     keys = F.array_compact(F.array(
         F.when(phone.isNotNull(), F.concat(F.lit("p:"), phone)),
-        F.when(host_ok, F.concat(F.lit("h:"), host)),
+        F.when(host.isNotNull(), F.concat(F.lit("h:"), host)),
     ))
     return nodes.select(node, F.explode(keys).alias("key")).distinct()
 
@@ -58,3 +65,50 @@ def venue_identity_clusters(master_inputs: DataFrame) -> DataFrame:
         cluster_id.alias("cluster_id"),
         F.col("cluster_size").cast("bigint"),
     )
+
+
+def merge_candidates(master_inputs: DataFrame) -> DataFrame:
+    """The phones, websites and neighbourhoods on which the listings of a cluster disagree.
+
+    One row per cluster, disagreeing field and value, with the number of
+    listings that hold it. A missing value never disagrees. Values are
+    counted before anything else, so a chain's listings meet as a few rows.
+    """
+    hood = F.nullif("neighborhood", F.lit(UNKNOWN_HOOD))
+    fields = {"phone": normalize_phone("phone"), "website": venue_host("website_url"), "neighborhood": hood}
+    nodes = with_resolved_neighborhood(master_inputs).select(*IDENTITY, *[v.alias(k) for k, v in fields.items()]).distinct()
+    held = nodes.join(venue_identity_clusters(master_inputs), list(IDENTITY)).unpivot(
+        ["cluster_id", "cluster_size"], list(fields), "field", "value").filter("value is not null")
+    values = held.groupBy("cluster_id", "cluster_size", "field", "value").agg(F.count(F.lit(1)).alias("listings")).checkpoint()
+    differing = values.groupBy("cluster_id", "field").count().filter("count > 1").select("cluster_id", "field")
+    return values.join(differing, ["cluster_id", "field"]).select("cluster_id", "field", "value", "listings", "cluster_size")
+
+
+#: Columns of a consolidated venue that each come from the newest listing that has them.
+MERGED_COLUMNS = (
+    "name", "category", "full_address", "phone", "rating", "review_count", "website_url", "google_maps_url", "links_on_site", "scraped_at",
+)
+
+
+def consolidated_directory(union: DataFrame) -> DataFrame:
+    """One complete record per venue: each field from the newest listing that has it.
+
+    Listings of one neighbourhood are one venue when they share an identity
+    cluster or a name, directly or over others. ``union`` holds the stacked
+    listings; those of reference sites can link others but are no part of the
+    result.
+    """
+    clusters = venue_identity_clusters(null_sentinels(union).filter("name is not null")).drop("cluster_size")
+    nodes = prepare_master_inputs(union).withColumn("google_maps_url", blank_to_null("google_maps_url")).dropDuplicates(list(IDENTITY))
+    nodes = nodes.join(clusters, list(IDENTITY)).withColumn("node", F.struct(*IDENTITY)).checkpoint()
+    shared = F.array(F.concat(F.lit("c:"), "cluster_id"), F.concat(F.lit("n:"), F.lower("name")))
+    keys = nodes.select("node", "neighborhood", F.explode(shared).alias("key"))
+    firsts = keys.groupBy("neighborhood", "key").agg(F.min("node").alias("first"))
+    stars = component_stars(keys.join(firsts, ["neighborhood", "key"]).select("node", "first"))
+    venues = nodes.join(stars, "node", "left").withColumn("venue", F.coalesce("component", "node"))
+    order = [nulls_last(F.col("scraped_at")), newest_first(F.col("scraped_at")), F.col("source"), F.col("node")]
+    newest = [F.min(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))))["value"].alias(c) for c in MERGED_COLUMNS]
+    merged = venues.groupBy("venue", "neighborhood").agg(
+        *newest, F.array_join(F.array_sort(F.collect_set("source")), LINK_SEP).alias("sources"), F.count(F.lit(1)).alias("listings"))
+    venue_id = F.concat_ws("/", *[F.col("venue")[c].cast("string") for c in IDENTITY])
+    return merged.select(venue_id.alias("venue_id"), "neighborhood", *MERGED_COLUMNS, "sources", "listings")

@@ -6,7 +6,7 @@ an append-only table of phones already contacted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuegrid.constants import DEFAULT_GREETING, DEFAULT_TEMPLATE, WS
@@ -80,15 +80,41 @@ def outreach_tally(contacts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def receipt_phone() -> Column:
+    """A receipt's phone without any whitespace."""
+    return F.regexp_replace(F.col("phone"), f"{WS}+", "")
+
+
 def confirmed_phones(receipts: DataFrame) -> DataFrame:
     """Distinct phones of confirmed sends, with all whitespace removed."""
-    phone = F.regexp_replace(F.col("phone"), f"{WS}+", "")
     sent = F.lower(trim_ws("status")) == "sent"
-    return receipts.filter(sent).select(phone.alias("line")).filter(
+    return receipts.filter(sent).select(receipt_phone().alias("line")).filter(
         F.col("line").isNotNull() & (F.col("line") != "")
     ).distinct()
 
 
+def campaign_results(contacts: DataFrame, receipts: DataFrame, log: DataFrame) -> DataFrame:
+    """Per business category: phones reached, failed and waiting, and sends the log misses.
+
+    A phone counts once, under the category of its first contact row. A phone
+    that was reached once counts as sent whatever else was reported of it.
+    """
+    phones = first_per_group(contactable(contacts).select("phone", "row_no", "category"), ["phone"], [F.col("row_no")])
+    status = F.lower(trim_ws("status"))
+    reported = receipts.select(receipt_phone().alias("phone"), status.alias("status")).groupBy("phone").agg(
+        F.bool_or(F.col("status") == "sent").alias("reached"), F.bool_or(F.col("status") == "failed").alias("missed"))
+    logged = read_contact_log(log).withColumn("logged", F.lit(True))
+    known = phones.join(reported, "phone", "left").join(logged, "phone", "left").fillna(False, ["reached", "missed", "logged"])
+    sent = F.col("reached") | F.col("logged")
+    return known.groupBy("category").agg(
+        F.count(F.lit(1)).alias("phones"),
+        F.count_if(sent).alias("sent"),
+        F.count_if(~sent & F.col("missed")).alias("failed"),
+        F.count_if(~sent & ~F.col("missed")).alias("waiting"),
+        F.count_if(F.col("reached") & ~F.col("logged")).alias("unlogged"),
+    )
+
+
 def new_log_lines(receipts: DataFrame, log: DataFrame) -> DataFrame:
     """Confirmed phones that the log does not hold yet (as trimmed non-blank lines)."""
     known = read_contact_log(log).select(F.col("phone").alias("line"))
@@ -116,6 +142,7 @@ def write_log_append(receipts: DataFrame, log: DataFrame, log_path: str) -> int:
 __all__ = [
     "REASONS",
     "append_contact_log",
+    "campaign_results",
     "confirmed_phones",
     "contactable",
     "new_log_lines",

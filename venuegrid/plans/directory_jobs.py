@@ -32,7 +32,8 @@ from venuegrid.plans.master import (
 from venuegrid.sources.tables import read_contact_lines, read_table
 
 
-def _union(spark: SparkSession, root: str, include_smart: bool = False) -> DataFrame:
+def stacked_listings(spark: SparkSession, root: str, include_smart: bool = False) -> DataFrame:
+    """The stored listing tables in the master columns, one under the other."""
     u = union_sources(load_listing_sources(spark, root), include_smart)
     if u is None:
         raise FileNotFoundError(f"no stored listing table under {root}")
@@ -41,22 +42,22 @@ def _union(spark: SparkSession, root: str, include_smart: bool = False) -> DataF
 
 def conform_schema_from(spark: SparkSession, root: str) -> DataFrame:
     """Place, web and supermarket listings in the twelve master columns, with identity."""
-    return _union(spark, root)
+    return stacked_listings(spark, root)
 
 
 def union_sources_from(spark: SparkSession, root: str, include_smart: bool = False) -> DataFrame:
     """All conformed listings stacked (free-text listings only when asked)."""
-    return _union(spark, root, include_smart)
+    return stacked_listings(spark, root, include_smart)
 
 
 def drop_reference_sites_from(spark: SparkSession, root: str) -> DataFrame:
     """Master inputs that survive the reference-site filter."""
-    return drop_reference_sites(_union(spark, root)).select(*IDENTITY, "website_url")
+    return drop_reference_sites(stacked_listings(spark, root)).select(*IDENTITY, "website_url")
 
 
 def null_sentinels_from(spark: SparkSession, root: str) -> DataFrame:
     """Master inputs with cleaned texts and placeholders as null."""
-    return null_sentinels(_union(spark, root)).select(
+    return null_sentinels(stacked_listings(spark, root)).select(
         *IDENTITY, "name", "category", "neighborhood", "full_address", "phone", "website_url",
         "links_on_site",
     )
@@ -64,12 +65,12 @@ def null_sentinels_from(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_neighborhood_from(spark: SparkSession, root: str) -> DataFrame:
     """Resolved neighbourhood of every cleaned master input."""
-    return with_resolved_neighborhood(null_sentinels(_union(spark, root))).select(*IDENTITY, "neighborhood")
+    return with_resolved_neighborhood(null_sentinels(stacked_listings(spark, root))).select(*IDENTITY, "neighborhood")
 
 
 def dedup_latest_from(spark: SparkSession, root: str) -> DataFrame:
     """The winning master input per (lower-cased name, neighbourhood)."""
-    return dedup_latest(prepare_master_inputs(_union(spark, root))).select(
+    return dedup_latest(prepare_master_inputs(stacked_listings(spark, root))).select(
         "name_key", "neighborhood", "name", "source", *IDENTITY, "scraped_at", "rating",
     )
 
@@ -84,7 +85,7 @@ def directory_order_from(spark: SparkSession, root: str) -> DataFrame:
     return master_directory_from(spark, root).select("name", "neighborhood", "category", "rating", "rank")
 
 
-def _unranked(spark: SparkSession, root: str) -> DataFrame:
+def unranked_directory(spark: SparkSession, root: str) -> DataFrame:
     """The directory's rows without their rank."""
     rows = master_rows(load_listing_sources(spark, root))
     return spark.createDataFrame([], MASTER_SCHEMA) if rows is None else rows
@@ -92,12 +93,12 @@ def _unranked(spark: SparkSession, root: str) -> DataFrame:
 
 def category_counts_from(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 whole category strings of the master directory."""
-    return category_counts(_unranked(spark, root))
+    return category_counts(unranked_directory(spark, root))
 
 
 def master_neighborhood_report_from(spark: SparkSession, root: str) -> DataFrame:
     """Top 15 neighbourhoods by venues in the master directory."""
-    return neighborhood_report(_unranked(spark, root))
+    return neighborhood_report(unranked_directory(spark, root))
 
 
 def merge_audit_from(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +109,7 @@ def merge_audit_from(spark: SparkSession, root: str) -> DataFrame:
 def neighborhood_contact_coverage_from(spark: SparkSession, root: str) -> DataFrame:
     """Per resolved neighbourhood: venues, with website, valid phone, not yet contacted."""
     # Counted per phone before the log join, so a phone that very many venues share is one row there.
-    per_phone = _unranked(spark, root).groupBy("neighborhood", normalize_phone("phone").alias("phone")).agg(
+    per_phone = unranked_directory(spark, root).groupBy("neighborhood", normalize_phone("phone").alias("phone")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.coalesce(F.col("website_url").startswith("http"), F.lit(False))).alias("sites"),
     )
@@ -126,7 +127,7 @@ def venue_identity_clusters_from(spark: SparkSession, root: str) -> DataFrame:
     """Master inputs grouped into venues by shared phone or website host."""
     from venuegrid.operators.clusters import venue_identity_clusters
 
-    cleaned = null_sentinels(_union(spark, root)).filter(F.col("name").isNotNull())
+    cleaned = null_sentinels(stacked_listings(spark, root)).filter(F.col("name").isNotNull())
     return venue_identity_clusters(cleaned)
 
 
