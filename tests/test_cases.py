@@ -127,7 +127,7 @@ def test_runnable_jobs_write_and_report(spark):
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = tempfile.mkdtemp(prefix="run-jobs-")
-    summary = run_collector(spark, root, "supermarket", out)
+    summary = run_collector(spark, root, "supermarket", out, "first")
     assert summary["written"] and summary["coverage"] and summary["neighborhoods"]
     back = spark.read.parquet(f"{out}/market_listings/supermarket")
     assert back.count() == summary["coverage"][0]["total"]

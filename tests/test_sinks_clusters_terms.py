@@ -30,6 +30,7 @@ def test_csv_round_trip_keeps_every_value(spark):
         ('say "hi", ok', "0900 000 001", " padded ", "line1\nline2", "ቡና | x"),
         ("", None, "", None, "plain"),
         (None, "007", "\t", "a,b", ""),
+        ("\u0001", "null", "NULL", "\\N", "\u0000"),
     ]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string, e string")
     path = tempfile.mkdtemp(prefix="run-csv-")

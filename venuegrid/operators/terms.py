@@ -88,6 +88,23 @@ def slug_labels(terms: DataFrame) -> DataFrame:
     )
 
 
+def resolve_term(terms: DataFrame, typed: str) -> tuple[str, str]:
+    """Slug and label of a venue type as a person typed it.
+
+    The latest stored reply for the same text (whatever its case and padding)
+    decides; without one the text is normalised locally. Raises ValueError
+    for a term that is invalid or has nothing to search for.
+    """
+    spark = terms.sparkSession
+    asked = spark.createDataFrame([(typed,)], "raw_input string")
+    known = terms.join(asked.select(term_label("raw_input").alias("typed")), term_label(terms["raw_input"]) == F.col("typed"), "left_semi")
+    latest = known.orderBy(F.desc("requested_at"), F.desc("term_id")).limit(1)
+    found = parse_term_replies(latest).first() or parse_term_replies(asked.select(F.lit(0).alias("term_id"), "raw_input", F.lit(None).cast("string").alias("reply"))).first()
+    if not found.is_valid or not found.slug:
+        raise ValueError(found.message or f"not a venue type: {typed!r}")
+    return found.slug, found.label
+
+
 def smart_category(slug: Column, label: Column) -> Column:
     """Category of a free-text type: the title-cased label, else the slug read as words."""
     return F.coalesce(title_case(label), title_case(F.replace(slug, F.lit("_"), F.lit(" "))))
@@ -97,6 +114,7 @@ __all__ = [
     "normalize_terms",
     "parse_term_replies",
     "reply_text",
+    "resolve_term",
     "slug_labels",
     "smart_category",
     "term_label",

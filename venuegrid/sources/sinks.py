@@ -8,6 +8,7 @@ non-ASCII text as itself.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +26,12 @@ CSV_WRITE = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-# On read, only an unquoted empty field is null: the reader reports it as the
-# null marker, while a quoted "" reads as the empty string. (A field holding
-# exactly the marker character would also read as null.)
-NULL_MARKER = "\u0001"
+# On read, a quoted "" is the empty string; an unquoted empty field is null (see read_csv).
 CSV_READ = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
     "emptyValue": "",
-    "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -54,12 +51,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a CSV export back with every column as text, bound by header name."""
+    """Read a CSV export back with every column as text, bound by header name.
+
+    The reader reports an unquoted empty field as a marker and then as null.
+    The marker is new for each read, so no stored text can equal it.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    r = spark.read.schema(schema).option("enforceSchema", "false")
+    r = spark.read.schema(schema).option("enforceSchema", "false").option("nullValue", uuid.uuid4().hex)
     for k, v in CSV_READ.items():
-        if v is not None:
-            r = r.option(k, v)
+        r = r.option(k, v)
     return r.csv(path)
 
 

@@ -28,16 +28,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_table_if_any(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """A stored table, or None when its dataset is missing or holds no files."""
+def read_dataset_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet dataset, or None when it is missing or holds no files."""
     try:
-        return read_table(spark, root, name)
+        return spark.read.parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
 
+def read_table_if_any(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A stored table, or None when its dataset is missing or holds no files."""
+    return read_dataset_if_any(spark, table_path(root, name))
+
+
 def read_contact_lines(spark: SparkSession, root: str) -> DataFrame:
     """The raw lines of the contact log; none before the first outreach run."""
     log = read_table_if_any(spark, root, "contact_log")
