@@ -21,7 +21,7 @@ from venuegrid.operators.parse import (
 from venuegrid.operators.ranking import first_per_group
 from venuegrid.operators.terms import slug_labels
 from venuegrid.plans import ingest as I
-from venuegrid.sources.responses import PAGE_KEY, distinct_pages, parse_bodies, read_place_responses, read_web_responses
+from venuegrid.sources.responses import PAGE_KEY, read_place_responses, read_web_responses
 from venuegrid.sources.tables import LISTING_TABLES, URL_COLUMN, read_listing_table, read_stored_listings, read_table, read_table_if_any
 
 
@@ -147,21 +147,17 @@ def smart_ingest_from(spark: SparkSession, root: str) -> DataFrame:
 def page_yield_from(spark: SparkSession, root: str) -> DataFrame:
     """Per counted page: raw results and how many became new listings.
 
-    Pages are parsed and cut off once for all collectors; each collector
-    then keys and deduplicates its own results against its stored table.
+    Pages are cut off once for all collectors; each collector then keys and
+    deduplicates its own results against its stored table.
     """
     responses = _responses(spark, root)
-    meta = page_cutoff_from_meta(page_meta(responses))
-    counted_keys = meta.filter("counted")
+    counted_keys = page_cutoff_from_meta(page_meta(responses)).filter("counted").checkpoint()
     counted = counted_keys.select(
         *PAGE_KEY, "profile", "query", F.col("n_results").cast("bigint").alias("raw_results")
     )
-    pages = parse_bodies(distinct_pages(responses)).join(counted_keys.select(*PAGE_KEY), list(PAGE_KEY), "left_semi")
-    terms = read_table(spark, root, "search_terms")
     news = None
     for c in I.COLLECTORS.values():
-        stored = read_table(spark, root, c.stored_table)
-        y = I.new_yield(c, I.new_rows(c, stored, pages, terms if c.profile == "smart" else None))
+        y = I.new_yield(c, I.new_rows(c, read_table_if_any(spark, root, c.stored_table), responses, counted_keys))
         news = y if news is None else news.unionByName(y)
     joined = counted.join(news, [*PAGE_KEY, "profile"], "left")
     return joined.select(

@@ -51,7 +51,7 @@ def attach_links_from(spark: SparkSession, root: str) -> DataFrame:
 
 def link_enrichment_from(spark: SparkSession, root: str) -> DataFrame:
     """Every stored listing, pending rows filled under their collector's link rule."""
-    harvested = L.harvested_links(_pages(spark, root)).cache()
+    harvested = L.harvested_links(_pages(spark, root)).checkpoint()
     parts = []
     for name in LISTING_TABLES:
         df = read_table(spark, root, name)
