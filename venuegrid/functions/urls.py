@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -29,14 +30,11 @@ def _ltrim_chars(c: Column, chars: str) -> Column:
 
 
 def contains_any(text: Column, entries: Sequence[str]) -> Column:
-    """True when ``text`` contains any entry as a plain substring; null text gives null."""
-    if not entries:
-        return F.lit(False)
-    cond = None
-    for e in entries:
-        term = text.contains(F.lit(e))
-        cond = term if cond is None else (cond | term)
-    return cond
+    """True when ``text`` contains any entry as a plain substring; null text gives null.
+
+    One pattern for all entries, so ``text`` is computed once.
+    """
+    return text.rlike("|".join(map(re.escape, entries))) if entries else F.lit(False)
 
 
 def host_blocked(url: Column | str, blocklist: Sequence[str]) -> Column:
