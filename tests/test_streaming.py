@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -9,6 +10,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from venuegrid.operators.outreach import append_contact_log, outreach_list
 from venuegrid.plans.master import master_directory_from
@@ -81,6 +83,22 @@ def test_incremental_ingest_survives_restart(spark, scratch, workspace):
     assert rows_of_df(again) == rows_of_df(out)
 
 
+def test_a_trigger_reads_only_the_runs_it_brings(spark, scratch):
+    """State of an earlier run is made unreadable; pages of later runs are taken in all the same."""
+    responses = read_table(spark, _root("sf0.01"), "search_responses")
+    runs = sorted(r.run_id for r in responses.select("run_id").distinct().collect())
+    state = os.path.join(scratch, "state")
+    step = J.ingest_batch(state)
+    step(responses.filter(F.col("run_id") == runs[0]), 0)
+    spoilt = glob.glob(f"{state}/*/run_id={runs[0]}/batch_id=0/*.parquet")
+    assert {p.split(os.sep)[-4] for p in spoilt} == {"pages", "entries"}
+    for path in spoilt:
+        with open(path, "wb") as f:
+            f.write(b"not a table")
+    step(responses.filter(F.col("run_id") > runs[0]), 1)
+    assert spark.read.parquet(f"{state}/listings/batch_id=1").count() > 0
+
+
 def test_streaming_outreach_keeps_smallest_row(spark, scratch):
     root = _root("sf0.01")
     staged, landing = os.path.join(scratch, "staged"), os.path.join(scratch, "landing")

@@ -11,7 +11,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     """A session with the settings the directory jobs expect.
 
     AQE re-plans joins and coalesces small shuffles at run time; skew-join
-    splitting handles the hot keys of chain venues.
+    splitting handles the hot keys of chain venues. Streaming state lies in
+    RocksDB, so it may outgrow the executors' memory.
     """
     return (
         SparkSession.builder.master(master)
@@ -20,6 +21,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
