@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuegrid.constants import DEFAULT_GREETING, DEFAULT_TEMPLATE, WS
+from venuegrid.constants import DEFAULT_GREETING, DEFAULT_TEMPLATE, UNKNOWN_HOOD, WS
 from venuegrid.functions.contacts import chat_url, display_name, normalize_phone, render_message
 from venuegrid.functions.text import trim_ws
 from venuegrid.operators.ranking import first_per_group
@@ -115,6 +115,25 @@ def campaign_results(contacts: DataFrame, receipts: DataFrame, log: DataFrame) -
     )
 
 
+def phone_conflicts(directory: DataFrame) -> DataFrame:
+    """Phones that venues of different names in different neighbourhoods share.
+
+    Such a phone is a call centre's or a wrong one, and a message to it would
+    reach the wrong business. A chain with one phone for all its branches is
+    no conflict; an unknown neighbourhood is none of its own. ``one_venue`` and
+    ``other_venue`` are two of the names, lower-cased.
+    """
+    name = F.lower("name")
+    shared = contactable(directory).groupBy("phone").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct(name).alias("venues"),
+        F.count_distinct(F.nullif("neighborhood", F.lit(UNKNOWN_HOOD))).alias("neighborhoods"),
+        F.min(name).alias("one_venue"),
+        F.max(name).alias("other_venue"),
+    )
+    return shared.filter("venues > 1 and neighborhoods > 1")
+
+
 def new_log_lines(receipts: DataFrame, log: DataFrame) -> DataFrame:
     """Confirmed phones that the log does not hold yet (as trimmed non-blank lines)."""
     known = read_contact_log(log).select(F.col("phone").alias("line"))
@@ -148,6 +167,7 @@ __all__ = [
     "new_log_lines",
     "outreach_list",
     "outreach_tally",
+    "phone_conflicts",
     "read_contact_log",
     "render",
     "suppress_contacted",

@@ -10,7 +10,7 @@ from venuegrid.operators import clusters, freshness, history
 from venuegrid.operators.backlog import search_backlog
 from venuegrid.operators.links import link_health
 from venuegrid.operators.merge import null_sentinels, prepare_master_inputs
-from venuegrid.operators.outreach import campaign_results
+from venuegrid.operators.outreach import campaign_results, phone_conflicts
 from venuegrid.operators.similar_names import near_duplicate_names
 from venuegrid.plans.directory_jobs import stacked_listings, unranked_directory
 from venuegrid.sources.tables import read_contact_lines, read_stored_listings, read_table
@@ -52,6 +52,11 @@ def campaign_results_from(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "campaign_contacts"), read_table(spark, root, "delivery_receipts"), read_contact_lines(spark, root))
 
 
+def phone_conflicts_from(spark: SparkSession, root: str) -> DataFrame:
+    """Phones to check before outreach: different venues in different neighbourhoods share them."""
+    return phone_conflicts(unranked_directory(spark, root))
+
+
 def search_backlog_from(spark: SparkSession, root: str) -> DataFrame:
     """The searches the next collection run has to make or take up again."""
     return search_backlog(read_table(spark, root, "search_responses"), read_table(spark, root, "search_terms"))
@@ -62,6 +67,7 @@ def write_upkeep_tables(spark: SparkSession, root: str, out_dir: str) -> None:
     tables = {
         "search_backlog": search_backlog_from(spark, root),
         "recollection_order": freshness.recollection_order(stale_listings_from(spark, root)),
+        "phone_conflicts": phone_conflicts_from(spark, root),
         "merge_candidates": venue_merge_candidates_from(spark, root),
         "consolidated_directory": consolidated_directory_from(spark, root),
     }
