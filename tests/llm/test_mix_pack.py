@@ -104,6 +104,26 @@ def test_windows_keep_the_mixture():
     assert np.abs(so_far - fair).max() <= 2 * packing.PIECE + 1000
 
 
+def test_windows_keep_the_mixture_of_documents_stored_by_source(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CHUNK", 1 << 15)
+    share = {"a": 0.6, "b": 0.3, None: 0.1}
+    rows = [(s, i) for s, part in share.items() for i in range(int(1000 * part))]
+    docs = spark.createDataFrame([(n, "word " * (99 + i % 100), s) for n, (s, i) in enumerate(rows)], "doc_id bigint, text string, source string")
+    windows = defaultdict(Counter)
+    for p in pack(docs, default_tokenizer()).collect():
+        windows[p.sequence_id][p.source] += p.length
+    full = [w for w in windows.values() if w.total() == 4096]
+    assert len(full) > 25
+    assert all(abs(w[s] - part * 4096) <= 2 * packing.PIECE for w in full for s, part in share.items())
+
+
+def test_sources_of_one_document_are_spread_over_chunks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "CHUNK", 1000)
+    sizes = spark.createDataFrame([(i % 3, f"s{i}", 0, 100) for i in range(200)], "part int, source string, before bigint, tokens bigint")
+    chunks = Counter(r.chunk for r in packing.spread(sizes, sizes)[0].collect())
+    assert chunks.total() == 200 and set(chunks) <= set(range(20)) and len(chunks) > 15 and max(chunks.values()) <= 30
+
+
 def test_slots_are_shared_evenly_and_stay_put():
     names = [f"s{i}" for i in range(20)]
     owners = slot_owners(names, 5003)

@@ -5,15 +5,17 @@ every source its share of the window; the source that is owed most is served
 first, in pieces of at least ``PIECE`` tokens where its document has them, and
 what a source is owed or has overdrawn carries over to the next window.
 
-Tasks work on chunks of documents. What each source is owed at the start of a
-chunk follows from the tokens of all chunks before it, so the debts carry
-over from one partition to the next although the chunks are packed at the
-same time. What is left at the end of a chunk is cut into windows whose
+Tasks work on chunks of documents. Each source is spread evenly over all chunks,
+whatever the order in which documents are stored, so every chunk can pay every
+source. What each source is owed at the start of a chunk follows from the
+tokens of all chunks before it, so the debts carry over from one chunk to the
+next although the chunks are packed at the same time. What is left at the end of a chunk is cut into windows whose
 lengths are powers of two, which need no padding.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import string
 import struct
@@ -30,7 +32,8 @@ from venuegrid.llm.common import read, stored
 
 WINDOW = 4096
 PIECE = 512
-CHUNK = 1 << 21  # tokens after which a task begins a new chunk
+CHUNK = 1 << 21  # tokens of a chunk, on average
+BROADCAST = 1_000_000  # rows up to which the sources' sizes go to every executor
 
 
 @lru_cache(1)
@@ -77,29 +80,52 @@ def word_encoder(path: str, end_id: int):
 
 
 def tokenised(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id, source, chunk, place in it, number of tokens and compressed ids of each document."""
+    """Each document's doc_id, source, partition, tokens of its source before it in there, own tokens and compressed ids."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(tokenizer, end_id)
-        chunk = place = held = 0
+        held: dict = {}
         for batch in batches:
-            texts = batch.column("text")
+            texts, sources = batch.column("text"), batch.column("source").to_pylist()
             for start in range(0, len(texts), 256):
                 out = []
-                for text in texts[start : start + 256]:
+                for text, source in zip(texts[start : start + 256], sources[start : start + 256]):
                     ids = encode(text.as_py() or "")
-                    if held >= CHUNK:
-                        chunk, place, held = chunk + 1, 0, 0
-                    out.append((chunk, place, len(ids) // 4, pa.compress(ids, "zstd", asbytes=True)))
-                    place, held = place + 1, held + len(ids) // 4
-                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                    before = held.get(source, 0)
+                    out.append((before, len(ids) // 4, pa.compress(ids, "zstd", asbytes=True)))
+                    held[source] = before + len(ids) // 4
+                columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.binary()))]
                 part = batch.slice(start, len(out))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("source"), *columns], ["doc_id", "source", "chunk", "place", "tokens", "ids"])
+                    [part.column("doc_id"), part.column("source"), *columns], ["doc_id", "source", "before", "tokens", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), F.col("text").cast("string").alias("text"))
-    rows = rows.mapInArrow(each, f"doc_id {kind}, source string, chunk bigint, place bigint, tokens bigint, ids binary")
-    return rows.withColumn("chunk", F.spark_partition_id().cast("bigint") * (1 << 32) + F.col("chunk"))
+    rows = rows.mapInArrow(each, f"doc_id {kind}, source string, before bigint, tokens bigint, ids binary")
+    return rows.withColumn("part", F.spark_partition_id())
+
+
+def spread(sizes: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """``tables`` of documents with ``chunk`` and ``place``, the tokens of its source before each document.
+
+    A source's documents, laid end to end, reach over all chunks. Each goes to
+    the chunk in which one point of it lies, at a fraction of its length that
+    differs between sources, so that sources of a single document don't meet
+    in one chunk. ``sizes`` holds part, source and tokens of all documents.
+    """
+    parts = stored(sizes.groupBy("part", "source").agg(F.sum("tokens").alias("tokens")))
+    count, total = parts.agg(F.count(F.lit(1)), F.sum("tokens")).first()
+    chunks = max(1, math.ceil((total or 0) / CHUNK))
+    own = Window.partitionBy("source")
+    earlier = F.sum("tokens").over(own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.select(
+        F.col("part").alias("_part"), F.col("source").alias("_source"), F.coalesce(earlier, F.lit(0)).alias("_earlier"),
+        F.sum("tokens").over(own).alias("_of_source"))
+    parts = F.broadcast(parts) if count <= BROADCAST else parts
+    same = (F.col("part") == F.col("_part")) & F.col("source").eqNullSafe(F.col("_source"))
+    place = F.col("_earlier") + F.col("before")
+    point = place + F.col("tokens") * F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    chunk = F.least(F.floor(point / F.col("_of_source") * chunks), F.lit(chunks - 1))
+    return [t.join(parts, same).select(*t.columns, chunk.cast("bigint").alias("chunk"), place.alias("place")) for t in tables]
 
 
 def opening_debts(rows: DataFrame) -> DataFrame:
@@ -152,7 +178,7 @@ def deal(queues: dict, share: dict, owed: dict, lengths: list[int]) -> Iterator[
 
 def pack_chunk(documents: pa.Table, debts: pa.Table) -> pa.Table:
     """The pieces of one chunk."""
-    documents = documents.sort_by("place")
+    documents = documents.sort_by([("source", "ascending"), ("place", "ascending")])
     sources, tokens = documents["source"].to_pylist(), documents["tokens"].to_pylist()
     ids = [pa.decompress(x, n * 4, "zstd", asbytes=True) for x, n in zip(documents["ids"].to_pylist(), tokens)]
     queues: dict = {}
@@ -177,13 +203,17 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2) -> DataFrame:
     ``tokenizer`` is the path of a tokenizers file that splits at white space.
     Every token lies in one piece, ``end_id`` after each document included; a
     null or empty text is that token alone. Documents without a source share
-    a queue. A row that is repeated is packed as often.
+    a queue. A row that is repeated is packed as often. As all tokens are
+    packed, the mixture is that of ``docs``; for another one, repeat or drop
+    documents first (``mixing.mix_sources``).
     """
     rows = stored(tokenised(docs, tokenizer, end_id))
+    sizes = stored(rows.select("part", "source", "before", "tokens"))
+    rows, sizes = spread(sizes, rows, sizes)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {kind}, source string, start bigint, length bigint, ids binary, doc_tokens bigint, "
               "sequence_id bigint, offset bigint")
-    debts = opening_debts(rows)
+    debts = opening_debts(sizes)
     return rows.groupBy("chunk").cogroup(debts.groupBy("chunk")).applyInArrow(pack_chunk, schema)
 
 
