@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from venuegrid.llm import packing
-from venuegrid.llm.fingerprint import KEPT, RUN, fingerprint_text, likeness, with_anchors, with_fingerprint
+from venuegrid.llm.fingerprint import RUN, likeness, with_anchors
 from venuegrid.llm.mixing import document_sizes, draw_copies, mix_sources, source_targets
 from venuegrid.llm.packing import deal, default_tokenizer, pack, window_lengths
 from venuegrid.llm.sharding import place_documents, slot_owners
@@ -163,8 +163,23 @@ def test_fingerprints_follow_the_text(spark):
     first, second = " ".join(words[:300]), " ".join(words[300:])
     rows = [(first, first), (first, second), (first, " ".join(words[150:450])), ("", None), ("", first), ("ab", "ab"), ("ab", "abc")]
     df = spark.createDataFrame(rows, "a string, b string")
-    df = with_fingerprint(with_fingerprint(df, "a", "fa"), "b", "fb")
-    got = df.select(likeness(F.col("fa"), F.col("fb")).alias("near"), fingerprint_text(F.col("fa")).alias("fa"), fingerprint_text(F.col("fb")).alias("fb")).collect()
-    assert [r.near for r in got] == [1, 0, pytest.approx(0.5, abs=0.15), 1, 0, 1, 0]
-    assert got[0].fa == got[0].fb and got[3].fa == got[3].fb == ""
-    assert all(re.fullmatch("([0-9a-f]{8})*", r.fa) and len(r.fa) <= 8 * KEPT for r in got)
+    df = with_anchors(with_anchors(df, "a", "fa"), "b", "fb")
+    got = df.select(likeness(F.col("fa"), F.col("fb")).alias("near"), "fa", "fb").collect()
+    assert [r.near for r in got] == [1, 0, pytest.approx(0.5, abs=0.05), 1, 0, 1, 0]
+    assert got[0].fa == got[0].fb and got[3].fa == got[3].fb == []
+    for r in got:
+        a, b = {x["hash"] for x in r.fa}, {x["hash"] for x in r.fb}
+        assert r.near == pytest.approx(2 * len(a & b) / (len(a) + len(b)) if a or b else 1)
+
+
+def test_long_texts_share_the_anchors_of_a_short_passage(spark):
+    passage = " ".join(f"shared{i * 31 % 97}" for i in range(60))
+    text = lambda name: " ".join(f"{name}{i * 7919 % 99991}" for i in range(10_000))
+    df = spark.createDataFrame([(f"{text('p')} {passage} {text('q')}", f"{text('r')} {passage}", passage)], "a string, b string, c string")
+    for c in "abc":
+        df = with_anchors(df, c, f"f{c}")
+    got = df.select("fa", "fb", "fc", likeness(F.col("fa"), F.col("fb")).alias("near")).first()
+    places = [{x["hash"]: x["place"] for x in f} for f in (got.fa, got.fb, got.fc)]
+    assert got.near > 0 and len(places[2]) > 20
+    for other in places[:2]:
+        assert len({other[h] - place for h, place in places[2].items()}) == 1

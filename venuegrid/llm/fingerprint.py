@@ -4,8 +4,8 @@ A text is cut into units of up to three characters within words. Of each run
 of ``RUN`` units, the run is an anchor when its smallest unit (by hash) is its
 first or last one. Whether a run is an anchor depends on nothing outside it,
 so two texts that share a passage share the passage's anchors, wherever the
-passage stands. The ``KEPT`` smallest anchor hashes are the fingerprint, and
-two fingerprints tell what share of their anchors the texts have in common.
+passage stands. All anchors with their places are the fingerprint, and two
+fingerprints tell what share of their anchors the texts have in common.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 UNIT = r"[^\x20\x09-\x0D]{1,3}"
 RUN = 6
-KEPT = 128
 
 
 def with_anchors(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -39,24 +38,8 @@ def with_anchors(df: DataFrame, text: str, out: str) -> DataFrame:
     return df.withColumn(out, anchors).drop("_units")
 
 
-def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
-    """``df`` with ``out``: the fingerprint of column ``text``, ascending 32-bit anchor hashes. Equal texts have equal ones."""
-    hashes = F.transform("_anchors", lambda a: F.shiftright(a["hash"], 32).cast("int"))
-    df = with_anchors(df, text, "_anchors")
-    return df.withColumn(out, F.slice(F.array_sort(F.array_distinct(hashes)), 1, KEPT)).drop("_anchors")
-
-
 def likeness(a: Column, b: Column) -> Column:
-    """Twice the anchors in common over the anchors of both texts, from their fingerprints; 1 for two empty ones.
-
-    The smallest hashes of both texts together are a fair sample of all their
-    anchors, and each of them is in both fingerprints when it is in both texts.
-    """
-    sample = F.slice(F.array_sort(F.array_union(a, b)), 1, KEPT)
-    common = F.size(F.array_intersect(F.array_intersect(sample, a), b)) / F.size(sample)
-    return F.when(F.size(F.array_union(a, b)) == 0, 1.0).otherwise(2 * common / (1 + common))
-
-
-def fingerprint_text(fingerprint: Column) -> Column:
-    """A fingerprint as text: eight hex digits for each of its hashes."""
-    return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.lpad(F.hex(h.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")
+    """Twice the different anchor hashes in common over those of both texts, from all anchors; 1 for two texts without any."""
+    a, b = a["hash"], b["hash"]
+    common = F.size(F.array_intersect(a, b))
+    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(2 * common / (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))))
