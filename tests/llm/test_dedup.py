@@ -49,6 +49,12 @@ def test_exact_copies_leave_one_row(make_docs):
     assert drop_exact_copies(make_docs([])).count() == 0
 
 
+def test_a_copy_without_an_id_leaves_the_smallest_id(make_docs):
+    rows = [(i, f"text {i}", "a") for i in range(40)] + [(i, "again", "a") for i in (50, 51)] + [(None, "again", "a"), (None, "alone", "a")]
+    got = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in duplicate_groups(make_docs(rows)).collect() if r.doc_id is None or r.doc_id >= 50}
+    assert got == {(50, 50, 3, True), (51, 50, 3, False), (None, 50, 3, False), (None, None, 1, True)}
+
+
 def test_digest_index_outlives_its_table(spark, make_docs):
     folder = fresh_work_dir(spark, "digests")
     digests = lambda rows: make_docs(rows).select("doc_id", text_digest(F.col("text")).alias("digest"))

@@ -60,7 +60,7 @@ def duplicate_groups(docs: DataFrame, deliveries: int = 4) -> DataFrame:
     Documents enter a new index in ``deliveries`` of ascending doc_id, so the
     smallest doc_id of equal texts stays. A null text equals an empty one.
     Repeated rows count as members of their group. Documents without a doc_id
-    come with the first delivery, and keep_id is null where no member has one.
+    come with the last delivery, and keep_id is null where no member has one.
     """
     spark = docs.sparkSession
     digests = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest")))
@@ -68,8 +68,8 @@ def duplicate_groups(docs: DataFrame, deliveries: int = 4) -> DataFrame:
     index = DigestIndex(spark, fresh_work_dir(spark, "digests"), id_type=digests.schema["doc_id"].dataType.simpleString())
     bounds = [None, *sorted(set(cuts or [])), None]
     for low, high in zip(bounds, bounds[1:]):
-        part = F.lit(True) if high is None else F.col("doc_id") <= high
-        part = part & (F.col("doc_id") > low) if low is not None else part | F.col("doc_id").isNull()
+        part = F.lit(True) if low is None else F.col("doc_id") > low
+        part = part & (F.col("doc_id") <= high) if high is not None else part | F.col("doc_id").isNull()
         index.add(digests.filter(part))
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
     groups = index.entries().join(sizes, "digest")
