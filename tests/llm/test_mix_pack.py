@@ -14,7 +14,8 @@ from venuegrid.llm import packing
 from venuegrid.llm.fingerprint import RUN, likeness, with_anchors
 from venuegrid.llm.mixing import document_sizes, draw_copies, mix_sources, source_targets
 from venuegrid.llm.packing import deal, default_tokenizer, pack, window_lengths
-from venuegrid.llm.sharding import place_documents, slot_owners
+from venuegrid.llm.sharding import place_documents, slot_owners, write_shards
+from venuegrid.session import fresh_work_dir
 
 
 def brute_targets(sizes, weights=(3, 1, 2), share=1.5, most=2.0):
@@ -145,6 +146,21 @@ def test_every_document_has_a_shard(make_docs, odd_rows):
     assert place_documents(make_docs([])).count() == 0
 
 
+def test_shards_hold_whole_documents_in_files_of_bounded_size(spark, make_docs, odd_rows):
+    docs = make_docs(odd_rows + [odd_rows[0], (None, "x", None)])
+    stored = write_shards(docs, fresh_work_dir(spark, "shards"), ["1", "2", "3"], 101)
+    assert stored.columns == [*docs.columns, "slot", "shard"]
+    assert Counter(stored.drop("slot", "shard").collect()) == Counter(docs.collect())
+    assert {r.shard for r in stored.select("shard").collect()} == {"1", "2", "3"}
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")
+    try:
+        large = spark.range(40_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        assert len(write_shards(large, fresh_work_dir(spark, "shards"), ["only"], 101).inputFiles()) > 3
+    finally:
+        spark.conf.unset(size)
+
+
 def test_anchors_are_closed_syncmers(spark, make_docs, odd_rows):
     docs = with_anchors(make_docs(odd_rows), "text", "anchors").select("doc_id", "anchors").collect()
     anchors = {r.doc_id: r.anchors for r in docs}

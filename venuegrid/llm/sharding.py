@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuegrid.llm.common import read
+from venuegrid.session import fresh_work_dir
 
 SLOTS = 65537
 SHARDS = tuple(f"shard-{i:03d}" for i in range(128))
@@ -43,7 +44,7 @@ def slot_owners(shards: Sequence[str], slots: int = SLOTS) -> list[int]:
 
 
 def place_documents(docs: DataFrame, shards: Sequence[str] = SHARDS, slots: int = SLOTS) -> DataFrame:
-    """``doc_id`` with its ``slot`` and ``shard``.
+    """``docs`` with the ``slot`` and ``shard`` of each document.
 
     The lookup table has ``slots`` rows whatever the number of documents, so
     it is broadcast. Rows with one doc_id go to one shard; so do all rows
@@ -51,10 +52,21 @@ def place_documents(docs: DataFrame, shards: Sequence[str] = SHARDS, slots: int
     """
     owners = [(slot, shards[owner]) for slot, owner in enumerate(slot_owners(shards, slots))]
     table = docs.sparkSession.createDataFrame(owners, "slot int, shard string")
-    placed = docs.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int").alias("slot"))
-    return placed.join(F.broadcast(table), "slot").select("doc_id", "slot", "shard")
+    placed = docs.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int").alias("slot"))
+    return placed.join(F.broadcast(table), "slot").select(*docs.columns, "slot", "shard")
+
+
+def write_shards(docs: DataFrame, folder: str, shards: Sequence[str] = SHARDS, slots: int = SLOTS) -> DataFrame:
+    """Write whole documents to ``folder``, which must not exist yet, with a subfolder for each shard; returns them as stored.
+
+    With adaptive execution, large shards are split over several tasks and
+    files, and small ones share a task.
+    """
+    placed = place_documents(docs, shards, slots)
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)
+    return docs.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's shard."""
-    return place_documents(read(spark, root, "documents"))
+    """All documents, written by shard."""
+    return write_shards(read(spark, root, "documents"), fresh_work_dir(spark, "shards"))
