@@ -7,9 +7,10 @@ import os
 import numpy as np
 import pytest
 
+from venuegrid.llm.common import read
 from venuegrid.llm.quality import document_quality, fit_quality, fit_tables, quality_scores, text_statistics
 from venuegrid.llm.toxicity import document_toxicity, drop_toxic, fit_nnpu, fit_toxicity, toxicity
-from venuegrid.llm.url_filter import fit_urls, judge_urls, url_grams
+from venuegrid.llm.url_filter import ALLOWED, BLOCKED, fit_urls, judge_urls, url_grams
 
 
 @pytest.fixture(scope="module")
@@ -79,4 +80,10 @@ def test_url_classifier_generalises():
     weights = fit_urls()
     score = lambda h, p: (lambda g: weights[g].sum() / np.sqrt(len(g)) + weights[-1])(url_grams(h, p))
     assert min(score(h, "/en/3") for h in ("best-casino.example.com", "all-bets.example.org", "pills24.example.net")) > 0
-    assert max(score(h, "/en/3") for h in ("gardens.example.com", "ththre.example.org", "readers.example.net")) < 0
+    assert max(score(h, "/en/3") for h in ("gardens.example.com", "potters.example.org", "readers.example.net")) < 0
+
+
+def test_labelled_urls_are_not_those_of_stored_pages(spark, sf001):
+    hosts = [r.host for r in judge_urls(read(spark, sf001, "pages")).select("host").distinct().collect()]
+    labelled = {u.partition(".example/")[0] for u in BLOCKED + ALLOWED}
+    assert hosts and not labelled & {h.partition(".example.")[0].split(".")[-1] for h in hosts}

@@ -29,10 +29,10 @@ RULES = (
 
 #: Labelled URLs to learn from, made up after common kinds of sites: host and path.
 BLOCKED = (
-    "casino-royal.example/slots", "win-casino.example/en/bonus", "lucky-casino.example/de/12", "free-bets.example/today", "bets-online.example/football",
-    "sports-bets.example/en/7", "poker-win.example/table", "cheap-pills.example/order", "pills-shop.example/en/33", "best-pills.example/de/buy",
+    "casino-royal.example/slots", "win-casino.example/en/bonus", "lucky-casino.example/de/12", "bets-online.example/football",
+    "sports-bets.example/en/7", "poker-win.example/table", "pills-shop.example/en/33", "best-pills.example/de/buy",
     "cheap-meds.example/viagra", "adult-videos.example/xxx", "adult-chat.example/en/5", "xxx-adult.example/cam", "porn-hub.example/free",
-    "ads-server.example/click", "track-ads.example/pixel", "ads-track.example/en/90", "click-track.example/banner", "spam-farm.example/links",
+    "ads-server.example/click", "track-ads.example/pixel", "click-track.example/banner",
     "link-farm.example/en/4", "spam-links.example/seo", "seo-farm.example/fr/8", "payday-loans.example/fast", "quick-loans.example/cash",
     "free-cash.example/win", "free-prize.example/claim", "win-prize.example/en/2", "replica-watches.example/sale", "warez-crack.example/keygen",
 )
