@@ -43,3 +43,8 @@ def likeness(a: Column, b: Column) -> Column:
     a, b = a["hash"], b["hash"]
     common = F.size(F.array_intersect(a, b))
     return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(2 * common / (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))))
+
+
+def anchor_text(anchors: Column) -> Column:
+    """All anchors as text: place and hash of each, in hexadecimal."""
+    return F.array_join(F.transform(anchors, lambda x: F.concat(F.lower(F.hex(x["place"])), F.lit(":"), F.lower(F.hex(x["hash"])))), " ")
