@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import glob
 import os
 import shutil
 import tempfile
@@ -13,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from venuegrid.operators.outreach import append_contact_log, outreach_list
+from venuegrid.operators.pages import page_cutoff
 from venuegrid.plans.master import master_directory_from
 from venuegrid.sources.tables import read_table
 from venuegrid.streaming import jobs as J
+from venuegrid.streaming.paging import newly_counted
 
 from brute import blocked, counted_results
 from row_checks import rows_of_df
@@ -83,20 +84,23 @@ def test_incremental_ingest_survives_restart(spark, scratch, workspace):
     assert rows_of_df(again) == rows_of_df(out)
 
 
-def test_a_trigger_reads_only_the_runs_it_brings(spark, scratch):
-    """State of an earlier run is made unreadable; pages of later runs are taken in all the same."""
-    responses = read_table(spark, _root("sf0.01"), "search_responses")
-    runs = sorted(r.run_id for r in responses.select("run_id").distinct().collect())
-    state = os.path.join(scratch, "state")
-    step = J.ingest_batch(state)
-    step(responses.filter(F.col("run_id") == runs[0]), 0)
-    spoilt = glob.glob(f"{state}/*/run_id={runs[0]}/batch_id=0/*.parquet")
-    assert {p.split(os.sep)[-4] for p in spoilt} == {"pages", "entries"}
-    for path in spoilt:
-        with open(path, "wb") as f:
-            f.write(b"not a table")
-    step(responses.filter(F.col("run_id") > runs[0]), 1)
-    assert spark.read.parquet(f"{state}/listings/batch_id=1").count() > 0
+def test_a_trigger_touches_only_its_searches(spark, scratch):
+    """Pages of the first and the last run arrive late; no state of the runs between them is read or written."""
+    responses = read_table(spark, _root("sf0.01"), "search_responses").dropDuplicates(["run_id", "hood_idx", "page"])
+    first, last = responses.agg(F.min("run_id"), F.max("run_id")).first()
+    late = F.col("run_id").isin(first, last) & (F.col("page") == 0)
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    responses.filter(~late).write.mode("append").parquet(landing)
+    J.incremental_ingest(spark, landing, responses.schema, work)
+    responses.filter(late).write.mode("append").parquet(landing)
+    seen = []
+    stream = newly_counted(J.file_stream(spark, landing, responses.schema))
+    query = J.run_available(stream, lambda batch, _: seen.extend(batch.select("run_id", "hood_idx", "page").collect()), f"{work}/checkpoint")
+    updated = [op["numRowsUpdated"] for p in query.recentProgress for op in p["stateOperators"]]
+    assert sum(updated) == responses.filter(late).select("run_id", "hood_idx").distinct().count()
+    counted = page_cutoff(responses).filter("counted").filter(F.col("run_id").isin(first, last)).select("run_id", "hood_idx", "page")
+    # The late first pages set off those that waited for them.
+    assert any(r.page for r in seen) and Counter(seen) == Counter(counted.collect())
 
 
 def test_streaming_outreach_keeps_smallest_row(spark, scratch):
