@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
@@ -17,6 +18,7 @@ from venuegrid.plans.master import master_directory_from
 from venuegrid.sources.tables import read_table
 from venuegrid.streaming import jobs as J
 from venuegrid.streaming.paging import newly_counted
+from venuegrid.streaming.upsert import read_current, upsert
 
 from brute import blocked, counted_results
 from row_checks import rows_of_df
@@ -159,3 +161,24 @@ def test_streaming_directory_equals_batch(spark, scratch):
     out = J.streaming_master_directory(spark, sources, work)
     want = master_directory_from(spark, root)
     assert Counter(rows_of_df(out)) == Counter(rows_of_df(want))
+
+
+def test_upsert_keeps_one_row_per_key_in_bounded_space(spark, scratch):
+    """Many triggers, one of them replayed after a write that was cut short; the newest value of each key stays."""
+    path, schema = os.path.join(scratch, "table"), "key int, value int"
+    newest = lambda df: df.groupBy("key").agg(F.max("value").alias("value"))
+    want = {}
+    for trigger in range(6):
+        rows = [(k, trigger * 10 + k % 3) for k in range(trigger, 40, trigger + 1)] + [(7, -1)] * 3
+        if trigger == 4:  # some of its buckets were replaced before it failed
+            upsert(spark.createDataFrame(rows[:5], schema), path, ["key"], newest, trigger, buckets=8)
+        upsert(spark.createDataFrame(rows, schema), path, ["key"], newest, trigger, buckets=8)
+        for k, v in rows:
+            want[k] = max(v, want.get(k, v))
+        current = read_current(spark, path, spark.createDataFrame([], schema).schema)
+        assert sorted(map(tuple, current.collect())) == sorted(want.items())
+    assert spark.read.parquet(path).count() <= 2 * len(want)
+    old = {p: os.path.getmtime(p) for p in glob.glob(f"{path}/*/*/*.parquet")}
+    upsert(spark.createDataFrame([(7, 999)], schema), path, ["key"], newest, 9, buckets=8)
+    assert len(set(old) - set(glob.glob(f"{path}/*/*/*.parquet"))) <= 1
+    upsert(spark.createDataFrame([], schema), path, ["key"], newest, 10, buckets=8)
