@@ -16,21 +16,26 @@ SEARCH = ("profile", "entity_type", "hood_idx")
 
 
 def search_progress(responses: DataFrame) -> DataFrame:
-    """Per search of the latest run of its venue type: pages counted so far, and whether it is finished.
+    """``run_progress`` of the latest run of each venue type."""
+    meta = page_meta(responses)
+    latest = meta.groupBy("profile", "entity_type").agg(F.max("run_id").alias("run_id"))
+    return run_progress(meta.join(latest, ["profile", "entity_type", "run_id"], "left_semi")).drop("run_id")
+
+
+def run_progress(meta: DataFrame) -> DataFrame:
+    """Per search of each run: pages counted so far, and whether it is finished.
 
     A search is finished when its last counted page ends it, or when the page
-    after that came back without results.
+    after that came back without results. ``meta`` comes from ``page_meta``.
     """
-    meta = page_meta(responses)
-    latest = meta.groupBy("profile", "entity_type").agg(F.max("run_id").alias("run_id"))
-    pages = page_cutoff_from_meta(meta.join(latest, ["profile", "entity_type", "run_id"], "left_semi"))
+    pages = page_cutoff_from_meta(meta)
     empty = (F.col("page") >= 0) & (F.col("status") == 200) & F.col("is_object") & (F.col("n_results") == 0)
-    searches = pages.groupBy(*SEARCH).agg(
+    searches = pages.groupBy("run_id", *SEARCH).agg(
         F.count_if("counted").cast("int").alias("next_page"),
         F.bool_or(F.col("counted") & last_page(pages)).alias("ended"),
         F.min(F.when(empty, F.col("page"))).alias("first_empty"))
     ran_out = F.coalesce(F.col("first_empty") == F.col("next_page"), F.lit(False))
-    return searches.select(*SEARCH, "next_page", (F.col("ended") | ran_out).alias("finished"))
+    return searches.select("run_id", *SEARCH, "next_page", (F.col("ended") | ran_out).alias("finished"))
 
 
 def search_backlog(responses: DataFrame, terms: DataFrame, sub_cities: Sequence[str] = SUB_CITIES) -> DataFrame:

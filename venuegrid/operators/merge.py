@@ -181,7 +181,8 @@ def _resolve(h: Column, text: Column, gazetteer: Sequence[str]) -> Column:
     )
 
 
-def _search_text(full_address: Column, name: Column) -> Column:
+def search_text(full_address: Column, name: Column) -> Column:
+    """The text in which place names are looked for: address and name in lower case."""
     return F.concat(
         F.coalesce(F.lower(full_address), F.lit("")), F.lit(" "), F.coalesce(F.lower(name), F.lit(""))
     )
@@ -195,7 +196,7 @@ def resolve_neighborhood(
     A known value wins; else the first gazetteer entry found in the address
     and name; else 'Unknown/Other' for a generic value; else the value itself.
     """
-    return _resolve(F.lower(neighborhood), _search_text(full_address, name), gazetteer)
+    return _resolve(F.lower(neighborhood), search_text(full_address, name), gazetteer)
 
 
 def with_resolved_neighborhood(df: DataFrame, gazetteer: Sequence[str] = GAZETTEER) -> DataFrame:
@@ -206,7 +207,7 @@ def with_resolved_neighborhood(df: DataFrame, gazetteer: Sequence[str] = GAZETTE
     """
     staged = df.withColumns({
         "_h": F.lower("neighborhood"),
-        "_text": _search_text(F.col("full_address"), F.col("name")),
+        "_text": search_text(F.col("full_address"), F.col("name")),
     })
     return staged.withColumn("neighborhood", _resolve(F.col("_h"), F.col("_text"), gazetteer)).drop("_h", "_text")
 

@@ -52,12 +52,13 @@ def _is_string(v: Column, path: str) -> Column:
     )
 
 
-def parse_term_replies(terms: DataFrame) -> DataFrame:
+def parse_term_replies(terms: DataFrame, *extra: str) -> DataFrame:
     """Each term's corrected text, label, slug and validity.
 
     A reply whose text is a JSON object with string ``label`` and ``slug`` is
     used as given (``is_valid`` true when absent); any other reply falls back
-    to local normalisation with ``from_model`` false.
+    to local normalisation with ``from_model`` false. Columns ``extra`` of the
+    terms are kept.
     """
     parsed = with_json_object(terms.withColumn("_t", reply_text("reply")), "_t", "_v")
     v = F.col("_v")
@@ -72,6 +73,7 @@ def parse_term_replies(terms: DataFrame) -> DataFrame:
         F.when(usable, model_valid).otherwise(F.lit(True)).alias("is_valid"),
         F.when(usable, F.try_variant_get(v, "$.message", "string")).alias("message"),
         usable.alias("from_model"),
+        *extra,
     )
 
 

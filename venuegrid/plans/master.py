@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuegrid.operators.merge import (
@@ -108,22 +108,34 @@ def write_master(master: DataFrame, out_dir: str) -> None:
     sinks.write_json(ordered, f"{out_dir}/json")
 
 
+def audited_master(spark: SparkSession, sources: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """The master directory and the figures of ``merge_audit``, counted while the directory is built."""
+    union = union_sources(sources)
+    if union is None:
+        return master_directory(spark, sources), {"raw_rows": 0, "duplicates_dropped": 0, "final_rows": 0}
+    raw, kept, final = (Observation(name) for name in ("raw", "kept", "final"))
+    rows = F.count(F.lit(1)).alias("rows")
+    inputs = prepare_master_inputs(union.observe(raw, rows)).observe(kept, rows)
+    # Ranking stores the merged rows, which settles the counts.
+    master = directory_order(dedup_latest(inputs).select(*MASTER_COLUMNS).observe(final, rows))
+    counts = {o: o.get["rows"] for o in (raw, kept, final)}
+    return master, {"raw_rows": counts[raw], "duplicates_dropped": counts[kept] - counts[final], "final_rows": counts[final]}
+
+
 def run_master_job(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Build, write and report the master directory; returns the printed figures."""
-    sources = load_listing_sources(spark, root)
-    master = master_directory(spark, sources)
+    master, audit = audited_master(spark, load_listing_sources(spark, root))
     write_master(master, out_dir)
-    audit = merge_audit(sources).first().asDict()
-    report = {
+    return {
         "audit": audit,
         "top_neighborhoods": [r.asDict() for r in neighborhood_report(master).collect()],
         "top_categories": [r.asDict() for r in category_counts(master).collect()],
     }
-    return report
 
 
 __all__ = [
     "DIRECTORY_ORDER",
+    "audited_master",
     "category_counts",
     "directory_order",
     "master_directory",

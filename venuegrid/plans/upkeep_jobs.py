@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuegrid.operators import clusters, freshness, history
+from venuegrid.operators import failures, quota
 from venuegrid.operators.backlog import search_backlog
-from venuegrid.operators.links import link_health
-from venuegrid.operators.merge import null_sentinels, prepare_master_inputs
+from venuegrid.operators.directory_search import directory_search
+from venuegrid.operators.gazetteer import resolve_by_table, stated_places
+from venuegrid.operators.links import link_health, pending_links
+from venuegrid.operators.merge import IDENTITY, dedup_latest, load_listing_sources, null_sentinels, prepare_master_inputs
 from venuegrid.operators.outreach import campaign_results, phone_conflicts
+from venuegrid.operators.pages import page_cutoff
+from venuegrid.operators.reports import coverage_subtotals
 from venuegrid.operators.similar_names import near_duplicate_names
+from venuegrid.operators.terms import parse_term_replies
 from venuegrid.plans.directory_jobs import stacked_listings, unranked_directory
+from venuegrid.plans.ingest import first_arrivals, listing_candidates
+from venuegrid.sources.responses import PAGE_KEY, parse_bodies
 from venuegrid.sources.tables import read_contact_lines, read_stored_listings, read_table
 
 
@@ -73,3 +81,45 @@ def write_upkeep_tables(spark: SparkSession, root: str, out_dir: str) -> None:
     }
     for name, rows in tables.items():
         rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+
+def outreach_sessions_from(spark: SparkSession, root: str) -> DataFrame:
+    """The sending sessions in the delivery receipts."""
+    return failures.outreach_sessions(read_table(spark, root, "delivery_receipts"))
+
+
+def missing_link_causes_from(spark: SparkSession, root: str) -> DataFrame:
+    """Listings that wait for links, with the fetch failures of their homepage around the time they were collected."""
+    times = read_stored_listings(spark, root).select(*IDENTITY, "scraped_at").distinct()
+    pending = pending_links(load_listing_sources(spark, root)).distinct().join(times, list(IDENTITY))
+    return failures.missing_link_causes(pending, read_table(spark, root, "fetch_errors"))
+
+
+def coverage_subtotals_from(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of the stored listings by table, venue type and sub-city, with subtotals."""
+    return coverage_subtotals(load_listing_sources(spark, root))
+
+
+def search_quota_use_from(spark: SparkSession, root: str) -> DataFrame:
+    """Calls per search service and month, and the new listings they brought."""
+    responses = read_table(spark, root, "search_responses")
+    counted = page_cutoff(responses).filter("counted")
+    listings = first_arrivals(listing_candidates(parse_bodies(responses)).join(counted.select(*PAGE_KEY), list(PAGE_KEY), "left_semi"))
+    return quota.search_quota_use(responses, listings)
+
+
+def vanished_places_from(spark: SparkSession, root: str) -> DataFrame:
+    """Places that later collection runs no longer returned."""
+    return quota.vanished_places(read_table(spark, root, "search_responses"))
+
+
+def directory_search_from(spark: SparkSession, root: str) -> DataFrame:
+    """Venues already collected that answer the requested venue types."""
+    venues = dedup_latest(prepare_master_inputs(stacked_listings(spark, root, include_smart=True)))
+    return directory_search(parse_term_replies(read_table(spark, root, "search_terms")).filter("is_valid"), venues)
+
+
+def stated_neighborhoods_from(spark: SparkSession, root: str) -> DataFrame:
+    """Every listing's neighbourhood, found with the place names that listings themselves state."""
+    listings = null_sentinels(stacked_listings(spark, root))
+    return resolve_by_table(listings, stated_places(listings)).select(*IDENTITY, "neighborhood")
