@@ -14,6 +14,7 @@ from venuegrid.operators.merge import (
 )
 from venuegrid.plans import master_sql as SQL
 from venuegrid.plans.master import (
+    audited_master,
     category_counts,
     directory_order,
     master_directory_from,
@@ -107,3 +108,12 @@ def test_directory_order_ranks_ratings_descending_nulls_last(spark):
     df = spark.createDataFrame(rows, "name string, neighborhood string, category string, rating double")
     got = {r.name: r.rank for r in directory_order(df).collect()}
     assert got == {"Zeta": 1, "alpha": 2, "C": 3, "D": 4, "A": 5, "B": 6}
+
+
+def test_audit_while_building(spark, sf001):
+    """The counts taken during the merge are those of a merge made for counting."""
+    sources = load_listing_sources(spark, sf001)
+    master, audit = audited_master(spark, sources)
+    assert audit == merge_audit(sources).first().asDict()
+    assert master.count() == audit["final_rows"]
+    assert audited_master(spark, {})[1] == {"raw_rows": 0, "duplicates_dropped": 0, "final_rows": 0}
