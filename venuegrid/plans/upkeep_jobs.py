@@ -12,6 +12,7 @@ from venuegrid.operators.backlog import search_backlog
 from venuegrid.operators.directory_search import directory_search
 from venuegrid.operators.gazetteer import resolve_by_table, stated_places
 from venuegrid.operators.links import link_health, pending_links
+from venuegrid.operators.matching import probable_matches
 from venuegrid.operators.merge import IDENTITY, dedup_latest, load_listing_sources, null_sentinels, prepare_master_inputs
 from venuegrid.operators.outreach import campaign_results, phone_conflicts
 from venuegrid.operators.pages import page_cutoff
@@ -123,3 +124,8 @@ def stated_neighborhoods_from(spark: SparkSession, root: str) -> DataFrame:
     """Every listing's neighbourhood, found with the place names that listings themselves state."""
     listings = null_sentinels(stacked_listings(spark, root))
     return resolve_by_table(listings, stated_places(listings)).select(*IDENTITY, "neighborhood")
+
+
+def probable_venue_matches_from(spark: SparkSession, root: str) -> DataFrame:
+    """Directory entries that are probably one venue, misspelt names included."""
+    return probable_matches(unranked_directory(spark, root))
