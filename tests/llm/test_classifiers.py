@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from venuegrid.llm.common import read
 from venuegrid.llm.quality import document_quality, fit_quality, fit_tables, quality_scores, text_statistics
 from venuegrid.llm.toxicity import document_toxicity, drop_toxic, fit_nnpu, fit_toxicity, toxicity
-from venuegrid.llm.url_filter import ALLOWED, BLOCKED, fit_urls, judge_urls, url_grams
+from venuegrid.llm.url_filter import ALLOWED, BLOCKED, every, fit_urls, held_out_kinds, judge_urls, split_label, url_score
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,7 @@ def test_url_rules_and_parts(spark):
         "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/", "example.org/es/", "block"), "x://example.org/en/12#t": ("example.org", "/en/1", "example.org/en/1", "block"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"), "http://example.org": ("example.org", "", None, None),
         "http://a.com/de/://b.org/": ("a.com", "/de/", "com/de/", "block"), "no scheme.org/es/": ("", "", None, None), None: ("", "", None, None), "": ("", "", None, None),
-        "http://free-bets-casino.example.net/en/": ("free-bets-casino.example.net", "/en/", None, "block"), "http://museum.example.net/en/": ("museum.example.net", "/en/", None, "allow"),
+        "http://poker-jackpots.example.net/en/": ("poker-jackpots.example.net", "/en/", None, "block"), "http://museum.example.net/en/": ("museum.example.net", "/en/", None, "allow"),
     }
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id int, url string, host string")
     got = {r.page_id: r for r in judge_urls(pages).collect()}
@@ -76,14 +77,22 @@ def test_url_rules_and_parts(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
-def test_url_classifier_generalises():
-    weights = fit_urls()
-    score = lambda h, p: (lambda g: weights[g].sum() / np.sqrt(len(g)) + weights[-1])(url_grams(h, p))
-    assert min(score(h, "/en/3") for h in ("best-casino.example.com", "all-bets.example.org", "pills24.example.net")) > 0
-    assert max(score(h, "/en/3") for h in ("gardens.example.com", "potters.example.org", "readers.example.net")) < 0
+def test_url_classifier():
+    """It knows its own URLs, and those of hosts that it hasn't seen better than by chance."""
+    weights, folds = fit_urls(), 10
+    blocked, allowed = every(BLOCKED), every(ALLOWED)
+    assert min(url_score(weights, *split_label(u)) for u in blocked) > 0.5 > max(url_score(weights, *split_label(u)) for u in allowed)
+    unseen = {True: [], False: []}
+    for fold in range(folds):
+        weights = fit_urls(*[[u for i, u in enumerate(urls) if i % folds != fold] for urls in (blocked, allowed)])
+        for bad, urls in ((True, blocked), (False, allowed)):
+            unseen[bad] += [url_score(weights, *split_label(u)) >= 0.5 for u in urls[fold::folds]]
+    assert np.mean(unseen[True]) > 0.5 and np.mean(unseen[False]) < 0.25
+    assert set(held_out_kinds()) == {*BLOCKED, *ALLOWED}
 
 
-def test_labelled_urls_are_not_those_of_stored_pages(spark, sf001):
+def test_blocked_urls_share_no_word_with_stored_pages(spark, sf001):
+    """So verdicts on those pages say something about the classifier."""
     hosts = [r.host for r in judge_urls(read(spark, sf001, "pages")).select("host").distinct().collect()]
-    labelled = {u.partition(".example/")[0] for u in BLOCKED + ALLOWED}
-    assert hosts and not labelled & {h.partition(".example.")[0].split(".")[-1] for h in hosts}
+    words = lambda names: {w for name in names for w in re.split("[^a-z]+", name.partition(".example")[0]) if len(w) > 2}
+    assert hosts and not words(u.partition("/")[0] for u in every(BLOCKED)) & words(hosts)

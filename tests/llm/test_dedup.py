@@ -153,3 +153,21 @@ def test_copies_of_stored_documents(spark, tiny):
     rows = document_copies(spark, tiny)
     assert rows.columns == ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
     assert rows.filter("kept").count() == rows.select("text_sha256").distinct().count()
+
+
+def test_rows_that_share_an_id_are_judged_apart(make_docs):
+    """An id given to different texts loses none of them to another text's group."""
+    rows = [(5, "text x", "a"), (7, "text x", "a"), (3, "other y", "a"), (5, "other y", "a"), (5, "text x", "a"), (None, "text x", "a")]
+    want = [(None, "text x"), (3, "other y"), (5, "text x")]
+    for drop in (drop_exact_copies, drop_near_copies):
+        assert sorted(((r.doc_id, r.text) for r in drop(make_docs(rows)).collect()), key=str) == sorted(want, key=str)
+
+
+def test_lines_of_rows_that_share_an_id(spark, make_docs):
+    line = "a line that many documents share"
+    rows = [(1, f"first\nsecond\n{line}", "a"), (1, "only a line of its own, long enough", "a"), (2, line, "a"), (3, line, "a")]
+    tables = spark.catalog.listTables()
+    got = drop_shared_lines(make_docs(rows)).collect()
+    assert sorted((r.doc_id, r.n_dropped, r.text) for r in got) == [
+        (1, 0, "only a line of its own, long enough"), (1, 1, "first\nsecond"), (2, 1, ""), (3, 0, line)]
+    assert spark.catalog.listTables() == tables

@@ -199,3 +199,15 @@ def test_long_texts_share_the_anchors_of_a_short_passage(spark):
     assert got.near > 0 and len(places[2]) > 20
     for other in places[:2]:
         assert len({other[h] - place for h, place in places[2].items()}) == 1
+
+
+def test_rows_without_an_id_follow_their_source(make_docs):
+    """Three sources of one size and weights 3, 1, 2: each is taken by its own weight."""
+    docs = make_docs([(None, f"{s} word {i} x y z", s) for s in "abc" for i in range(40)])
+    taken = Counter(r.source for r in mix_sources(docs, share=1.0).collect())
+    assert taken["a"] > taken["c"] > taken["b"] and sum(taken.values()) < 200
+
+
+def test_sharding_again_replaces_the_earlier_placement(make_docs):
+    once = place_documents(make_docs([(i, "x", "a") for i in range(20)]))
+    assert sorted(map(tuple, place_documents(once).collect()), key=str) == sorted(map(tuple, once.collect()), key=str)

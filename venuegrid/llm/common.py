@@ -52,27 +52,6 @@ def ranked(df: DataFrame, order: list[str], within: str | None = None) -> DataFr
             .withColumn("rank", F.col("rank") + F.col("_before")).drop("_part", "_before"))
 
 
-def running(df: DataFrame, within: str, order: list[str], totals: dict[str, tuple]) -> DataFrame:
-    """``df`` with running totals in ``order`` among the rows equal in ``within``.
-
-    ``totals`` maps each new column to (aggregate, column), the aggregate being
-    ``F.sum`` or ``F.bit_xor``. Rows are range-partitioned by their order and
-    totalled inside each partition; a group cut by partition borders carries
-    its total over. So a group with most rows is shared by many tasks. Each
-    border cuts one group, which bounds the totals that are broadcast.
-    """
-    add = lambda kind, a, b: a + b if kind is F.sum else a.bitwiseXOR(b)
-    placed = stored(df.repartitionByRange(within, *order).withColumn("_part", F.spark_partition_id()))
-    so_far = Window.partitionBy(within, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = placed.groupBy(within, "_part").agg(*[kind(c).alias(name) for name, (kind, c) in totals.items()])
-    carried = parts.select(within, "_part", *[kind(name).over(earlier).alias(f"_{name}") for name, (kind, _) in totals.items()])
-    carried = F.broadcast(carried.filter(F.col(f"_{next(iter(totals))}").isNotNull()))
-    summed = placed.select("*", *[kind(c).over(so_far).alias(name) for name, (kind, c) in totals.items()])
-    return summed.join(carried, [within, "_part"], "left").select(
-        *df.columns, *[add(kind, F.col(name), F.coalesce(f"_{name}", F.lit(0))).alias(name) for name, (kind, _) in totals.items()])
-
-
 def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], matches: str, how: str = "inner") -> DataFrame:
     """``rows`` joined with ``table``, which holds each key once, however many rows share a key.
 
@@ -89,12 +68,19 @@ def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], matches: str
     return met.filter("_frequent").drop("_frequent").unionByName(others)
 
 
-def keep_one(docs: DataFrame, gone: DataFrame, repeated: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``gone``, and one row only of each text under an id in ``repeated``.
+def text_mark(text: Column) -> Column:
+    """Tells texts under one doc_id apart."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def keep_one(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``groups`` (doc_id, mark, kept) drops, and one row only of each text kept.
 
-    Both hold a column ``doc_id``. Rows without a doc_id can't be named by
-    either and stay.
+    ``mark`` is the ``text_mark`` of a row, so rows that share a doc_id but
+    not their text are judged apart. Rows without a doc_id stay.
     """
-    once = docs.join(gone.unionByName(repeated), "doc_id", "left_anti")
-    again = docs.join(repeated, "doc_id", "left_semi").join(gone, "doc_id", "left_anti")
-    return once.unionByName(again.dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    groups = stored(groups.filter("doc_id is not null").groupBy("doc_id", "mark", "kept").agg(F.count(F.lit(1)).alias("rows")))
+    marked = docs.select(F.col("doc_id"), text_mark(F.col("text")).alias("mark"), F.struct(*docs.columns).alias("doc"))
+    once = marked.join(groups.filter("not kept or rows > 1"), ["doc_id", "mark"], "left_anti")
+    again = marked.join(groups.filter("kept and rows > 1"), ["doc_id", "mark"], "left_semi").dropDuplicates(["doc_id", "mark"])
+    return once.unionByName(again).select("doc.*")

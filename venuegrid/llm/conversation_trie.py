@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuegrid.llm.common import WORD, join_spread, running, stored
+from venuegrid.llm.common import WORD, join_spread, stored
+from venuegrid.operators.running import running
 
 NODE = ["depth", "a", "b"]
 PIECE = 512  # ids that are joined to one text before the digest

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuegrid.llm.common import keep_one, read, stored
+from venuegrid.llm.common import join_spread, keep_one, read, stored, text_mark
 from venuegrid.session import fresh_work_dir
 
 
@@ -50,12 +50,16 @@ class DigestIndex:
         fresh.select("digest", "keep_id").write.insertInto(self.table)
 
     def entries(self) -> DataFrame:
-        """All digests, read as plain files so that joins may split a digest with very many documents."""
-        return self.spark.read.schema(self.spark.table(self.table).schema).parquet(self.folder)
+        """All digests with the id that stays."""
+        return self.spark.table(self.table)
+
+    def close(self) -> None:
+        """Forget the table's name; the index stays in its folder."""
+        self.spark.sql(f"DROP TABLE {self.table}")
 
 
 def duplicate_groups(docs: DataFrame, deliveries: int = 4) -> DataFrame:
-    """One row per document: digest, keep_id, group_size and whether it is kept.
+    """One row per document: digest, mark of the text, keep_id, group_size and whether it is kept.
 
     Documents enter a new index in ``deliveries`` of ascending doc_id, so the
     smallest doc_id of equal texts stays. A null text equals an empty one.
@@ -63,7 +67,7 @@ def duplicate_groups(docs: DataFrame, deliveries: int = 4) -> DataFrame:
     come with the last delivery, and keep_id is null where no member has one.
     """
     spark = docs.sparkSession
-    digests = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest")))
+    digests = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest"), text_mark(F.col("text")).alias("mark")))
     cuts = digests.select(F.percentile_approx("doc_id", [i / deliveries for i in range(1, deliveries)])).first()[0]
     index = DigestIndex(spark, fresh_work_dir(spark, "digests"), id_type=digests.schema["doc_id"].dataType.simpleString())
     bounds = [None, *sorted(set(cuts or [])), None]
@@ -72,8 +76,9 @@ def duplicate_groups(docs: DataFrame, deliveries: int = 4) -> DataFrame:
         part = part & (F.col("doc_id") <= high) if high is not None else part | F.col("doc_id").isNull()
         index.add(digests.filter(part))
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-    groups = index.entries().join(sizes, "digest")
-    return digests.join(groups, "digest").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    groups = stored(index.entries().join(sizes, "digest").withColumn("rows", F.col("group_size")))
+    index.close()
+    return join_spread(digests, groups, ["digest"], "rows").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
@@ -81,9 +86,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 
     Of a row that is repeated whole, one stays. Rows without a doc_id stay.
     """
-    groups = stored(duplicate_groups(docs).select("doc_id", "kept"))
-    repeated = groups.filter("kept and doc_id is not null").groupBy("doc_id").count().filter("count > 1")
-    return keep_one(docs, groups.filter("not kept").select("doc_id").distinct(), repeated.select("doc_id"))
+    return keep_one(docs, duplicate_groups(docs).select("doc_id", "mark", "kept"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

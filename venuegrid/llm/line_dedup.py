@@ -1,13 +1,11 @@
 """Removal of lines that many documents share.
 
-A line is known by the 64-bit hash of its key: the line without white space
+A line is known by the 128-bit digest of its key: the line without white space
 at its ends, A-Z lower-cased. Documents are taken in batches from the largest
 doc_id down, so the first holder of a line is the one that keeps it. The lines
 held so far lie in sorted runs: each batch merge-anti-joins the runs and adds
 what is new as a run of its own, and runs of one level are compacted into one
 of the next, so a batch meets few runs however many came before.
-
-Two different lines share a hash with a chance of 2^-64 per pair.
 """
 
 from __future__ import annotations
@@ -17,21 +15,23 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuegrid.llm.common import SPACES, ascii_lower, read, stored
+from venuegrid.llm.common import SPACES, ascii_lower, join_spread, read, stored, text_mark
+from venuegrid.session import fresh_work_dir
 
 
 class LineRuns:
-    """Levelled sorted runs of (line, keeper), each a table bucketed by line."""
+    """Levelled sorted runs of (line, keeper), each a table bucketed by line, in a new shared folder."""
 
     def __init__(self, spark: SparkSession, fanout: int = 3):
         self.spark, self.fanout = spark, fanout
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = []
+        self.folder = fresh_work_dir(spark, "line-runs")
 
     def _write(self, lines: DataFrame, level: int) -> None:
         name = f"line_run_{uuid.uuid4().hex}"
         (lines.repartition(self.buckets, "line").write.format("parquet")
-         .bucketBy(self.buckets, "line").sortBy("line").saveAsTable(name))
+         .bucketBy(self.buckets, "line").sortBy("line").option("path", f"{self.folder}/{name}").saveAsTable(name))
         while len(self.levels) <= level:
             self.levels.append([])
         self.levels[level].append(name)
@@ -49,8 +49,16 @@ class LineRuns:
             if len(names) >= self.fanout:
                 self.levels[level] = []
                 self._write(self._union(names), level + 1)
-                for name in names:
-                    self.spark.sql(f"DROP TABLE {name}")
+                self._forget(names)
+
+    def _forget(self, names: list[str]) -> None:
+        for name in names:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def close(self) -> None:
+        """Forget the names of all runs, once what was read from them is stored."""
+        self._forget([name for level in self.levels for name in level])
+        self.levels = []
 
     def _union(self, names: list[str]) -> DataFrame:
         out = self.spark.table(names[0])
@@ -64,9 +72,9 @@ class LineRuns:
 
 
 def line_hashes(text: Column, min_chars: int) -> Column:
-    """Hash of each line's key, null for keys under ``min_chars`` code points."""
+    """Digest of each line's key, null for keys under ``min_chars`` code points."""
     keys = F.transform(F.split(ascii_lower(text), "\n", -1), lambda x: F.btrim(x, F.lit(SPACES)))
-    return F.transform(keys, lambda k: F.when(F.length(k) >= min_chars, F.xxhash64(k)))
+    return F.transform(keys, lambda k: F.when(F.length(k) >= min_chars, F.unhex(F.md5(k))))
 
 
 def without_lines(lines: str, ends: str) -> Column:
@@ -89,11 +97,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     docs = docs.select("doc_id", text.alias("text"))
-    hashed = stored(docs.filter("doc_id is not null").select("doc_id", line_hashes(F.col("text"), min_chars).alias("lines")))
+    docs = docs.withColumn("mark", text_mark(F.col("text")))
+    hashed = stored(docs.filter("doc_id is not null").select("doc_id", "mark", line_hashes(F.col("text"), min_chars).alias("lines")))
     once = hashed.select("doc_id", F.explode(F.array_distinct(F.array_compact("lines"))).alias("line"))
-    shared = once.groupBy("line").count().filter(F.col("count") >= min_docs).select("line")
-    places = hashed.select("doc_id", F.posexplode("lines").alias("place", "line")).filter("line is not null")
-    places = stored(places.join(shared, "line"))
+    shared = stored(once.groupBy("line").agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") >= min_docs))
+    places = hashed.select("doc_id", "mark", F.posexplode("lines").alias("place", "line")).filter("line is not null")
+    places = stored(join_spread(places, shared, ["line"], "docs"))
 
     runs = LineRuns(docs.sparkSession)
     cuts = places.select(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)])).first()[0]
@@ -101,9 +110,11 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
     for high, low in zip(bounds, bounds[1:]):
         part = F.lit(True) if high is None else F.col("doc_id") <= high
         runs.add(places.filter(part if low is None else part & (F.col("doc_id") > low)))
-    lost = places.join(runs.keepers(), "line").filter("doc_id <> keeper")
-    lost = lost.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("_lost"))
-    lines = docs.join(lost, "doc_id", "left").select("doc_id", "text", "_lost", F.split("text", "\n", -1).alias("_lines"))
+    keepers = stored(runs.keepers().join(shared, "line"))
+    runs.close()
+    lost = join_spread(places, keepers, ["line"], "docs").filter("doc_id <> keeper")
+    lost = lost.groupBy("doc_id", "mark").agg(F.sort_array(F.collect_set("place")).alias("_lost"))
+    lines = docs.join(lost, ["doc_id", "mark"], "left").select("doc_id", "text", "_lost", F.split("text", "\n", -1).alias("_lines"))
     lines = lines.withColumn("_ends", F.concat(F.array(F.lit(-1)), "_lost", F.array(F.size("_lines"))))
     return lines.select(
         "doc_id",

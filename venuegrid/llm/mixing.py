@@ -10,6 +10,8 @@ its largest document.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,21 +67,26 @@ def draw_copies(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataFra
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """doc_id, source key and size in words; a null text has none."""
+    return stored(sized(docs))
+
+
+def sized(docs: DataFrame, *extra: Column) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    return stored(docs.select("doc_id", source_key(F.col("source")).alias("key"), size.alias("size")))
+    return docs.select("doc_id", source_key(F.col("source")).alias("key"), size.alias("size"), *extra)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, with the columns of ``docs``.
 
-    Rows that repeat a doc_id are taken alike. Rows without a doc_id are
-    taken as their source and size are.
+    Rows of one source and size that repeat a doc_id, or have none, are taken
+    alike.
     """
     sizes = document_sizes(docs)
     copies = draw_copies(sizes.distinct(), source_targets(sizes, weights, share, most)).filter("copies > 0")
-    copies = copies.groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = copies.select(F.col("doc_id").alias("_taken_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_taken_id"])).select(*[docs[c] for c in docs.columns])
+    taken = copies.select("doc_id", "key", "size", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    rows = sized(docs, F.struct(*docs.columns).alias("doc"))
+    same = [rows[c].eqNullSafe(taken[c]) for c in ("doc_id", "key", "size")]
+    return rows.join(taken, reduce(Column.__and__, same)).select("doc.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from venuegrid.llm.common import keep_one, read, stored
+from venuegrid.llm.common import join_spread, keep_one, read, stored, text_mark
 from venuegrid.operators.components import component_stars
 
 LOWER = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -52,14 +52,15 @@ def simhash(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and the SimHash ``print`` of each whole text; a text without words has 0."""
+    """``doc_id``, ``mark`` of the text and its SimHash ``print``; a text without words has 0."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = pa.array((simhash(t, shingle) for t in batch.column("text").to_pylist()), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), prints], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("mark"), prints], ["doc_id", "mark", "print"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(each, f"doc_id {kind}, print bigint")
+    return docs.select("doc_id", text_mark(F.col("text")).alias("mark"), F.col("text").cast("string").alias("text")).mapInArrow(
+        each, f"doc_id {kind}, mark bigint, print bigint")
 
 
 def turned(c: Column, bits: Column) -> Column:
@@ -121,28 +122,27 @@ def print_links(prints: DataFrame, max_bits: int = 2, segments: int = 16) -> Dat
 
 
 def near_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, segments: int = 16) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id``: the smallest doc_id reachable over near fingerprints.
+    """``doc_id``, ``mark``, ``print`` and ``component_id``: the smallest doc_id reachable over near fingerprints.
 
     Documents without words have fingerprint 0 and are linked like any other.
     A document without a doc_id gets the component of its fingerprint; when no
     document with that fingerprint has one, its component is null.
     """
     prints = stored(fingerprints(docs, shingle))
-    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
-    stars = component_stars(print_links(firsts.filter("first is not null"), max_bits, segments))
+    firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")))
+    stars = component_stars(print_links(firsts.filter("first is not null").drop("rows"), max_bits, segments))
     firsts = firsts.join(stars, firsts["first"] == stars["node"], "left")
-    firsts = firsts.select("print", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(firsts, "print").select("doc_id", "print", "component_id")
+    firsts = stored(firsts.select("print", F.coalesce("component", "first").alias("component_id"), "rows"))
+    return join_spread(prints, firsts, ["print"], "rows").select("doc_id", "mark", "print", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id.
 
-    Of a row that is repeated whole, one stays. Rows without a doc_id stay.
+    Of a row that is repeated whole, one stays. Rows without a doc_id stay, and
+    so do different texts that share the smallest doc_id.
     """
-    groups = stored(near_groups(docs, shingle, max_bits).filter("doc_id is not null").select("doc_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
-    repeated = groups.filter("kept").groupBy("doc_id").count().filter("count > 1")
-    return keep_one(docs, groups.filter("not kept").select("doc_id").distinct(), repeated.select("doc_id"))
+    return keep_one(docs, near_groups(docs, shingle, max_bits).select("doc_id", "mark", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

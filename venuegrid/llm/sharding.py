@@ -48,8 +48,10 @@ def place_documents(docs: DataFrame, shards: Sequence[str] = SHARDS, slots: int
 
     The lookup table has ``slots`` rows whatever the number of documents, so
     it is broadcast. Rows with one doc_id go to one shard; so do all rows
-    without any.
+    without any. Columns ``slot`` and ``shard`` from an earlier placement are
+    replaced.
     """
+    docs = docs.drop("slot", "shard")
     owners = [(slot, shards[owner]) for slot, owner in enumerate(slot_owners(shards, slots))]
     table = docs.sparkSession.createDataFrame(owners, "slot int, shard string")
     placed = docs.withColumn("slot", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int").alias("slot"))
