@@ -10,12 +10,10 @@ its largest document.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from venuegrid.llm.common import WORD, ranked, read, stored
+from venuegrid.llm.common import WORD, ranked, read, stored, text_mark
 
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (3, 1, 2)
@@ -67,26 +65,22 @@ def draw_copies(sizes: DataFrame, targets: DataFrame, seed: int = 17) -> DataFra
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """doc_id, source key and size in words; a null text has none."""
-    return stored(sized(docs))
-
-
-def sized(docs: DataFrame, *extra: Column) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    return docs.select("doc_id", source_key(F.col("source")).alias("key"), size.alias("size"), *extra)
+    return stored(docs.select("doc_id", source_key(F.col("source")).alias("key"), size.alias("size")))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, with the columns of ``docs``.
 
-    Rows of one source and size that repeat a doc_id, or have none, are taken
-    alike.
+    Rows are told apart by id, source and text, so those without a doc_id are
+    drawn like any other. A row that is repeated whole is taken alike each time.
     """
-    sizes = document_sizes(docs)
+    own = F.xxhash64("doc_id", "source", text_mark(F.col("text"))).alias("doc_id")
+    rows = docs.select(own, "source", "text", F.struct(*docs.columns).alias("doc"))
+    sizes = document_sizes(rows)
     copies = draw_copies(sizes.distinct(), source_targets(sizes, weights, share, most)).filter("copies > 0")
-    taken = copies.select("doc_id", "key", "size", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    rows = sized(docs, F.struct(*docs.columns).alias("doc"))
-    same = [rows[c].eqNullSafe(taken[c]) for c in ("doc_id", "key", "size")]
-    return rows.join(taken, reduce(Column.__and__, same)).select("doc.*")
+    taken = copies.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return rows.join(taken, "doc_id").select("doc.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
