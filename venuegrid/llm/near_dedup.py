@@ -3,12 +3,15 @@
 A fingerprint is cut into segments that form a ring. If two fingerprints
 differ in at most ``max_bits`` bits, some segment starts a chain whose first
 n segments hold no more than n/segments of those differences, for every n.
-So the chain's first segments are equal, which gives the keys candidates are
-found by, and the longer chains have budgets that most candidates break
-before their full distance is taken.
-
-Fingerprints under one key could be very many (the near copies of one text),
-and pairing them would take the square of their number. Up to ``PAIRED`` are
+So the chain's first segments are equal, and in the segments after them, up to
+the second allowed difference, one half is equal too. Both together are the key
+candidates are found by: 40 bits for two differing bits, so only fingerprints
+that are alike meet under one, however many there are in all. The longer
+chains have budgets that most candidates break before their full distance is
+taken.
+
+Fingerprints under one key can still be very many: the near copies of one text.
+Pairing them would take the square of their number. Up to ``PAIRED`` are
 paired. The others are linked by the values at one bit's distance: two
 fingerprints within two bits share such a value, and each has 65 of them.
 Either way finds every link.
@@ -68,18 +71,27 @@ def turned(c: Column, bits: Column) -> Column:
     return F.call_function("shiftleft", c, bits).bitwiseOR(F.call_function("shiftrightunsigned", c, 64 - bits))
 
 
-def equal_segments(max_bits: int, segments: int) -> int:
-    """How many segments at the start of a chain have no room for a difference."""
-    return max(n for n in range(segments + 1) if n * max_bits // segments == 0)
+def key_masks(max_bits: int, segments: int) -> list[int]:
+    """Signed masks of the bits by which a chain finds its candidates; two near chains are equal under one of them.
+
+    The first segments have no room for a difference. Those after them have
+    room for one, so it leaves their first or their second half equal.
+    """
+    width = 64 // segments
+    equal, single = (width * max(n for n in range(segments + 1) if n * max_bits // segments <= room) for room in (0, 1))
+    middle = (equal + single) // 2
+    ones = lambda start, end: (1 << 64 - start) - (1 << 64 - end)
+    masks = {ones(0, middle), ones(0, equal) | ones(middle, single)}
+    return sorted(m - (1 << 64) if m >> 63 else m for m in masks)
 
 
 def chain_keys(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
-    """A row for each place a chain may start at: the fingerprint turned to it, and its equal segments as ``bits``."""
-    width = 64 // segments
-    free = 64 - equal_segments(max_bits, segments) * width
-    starts = prints.select("first", "print", F.explode(F.array(*[F.lit(i * width) for i in range(segments)])).alias("start"))
-    chains = starts.select("first", "start", turned(F.col("print"), F.col("start")).alias("chain"))
-    return chains.withColumn("bits", F.shiftrightunsigned("chain", free))
+    """A row for each place a chain may start at and each mask: the fingerprint turned to it, and its ``bits`` under the mask."""
+    keys = [F.struct(F.lit(i * 64 // segments).alias("start"), F.lit(m).cast("bigint").alias("mask"))
+            for i in range(segments) for m in key_masks(max_bits, segments)]
+    starts = prints.select("first", "print", F.inline(F.array(*keys)))
+    chains = starts.select("first", "start", "mask", turned(F.col("print"), F.col("start")).alias("chain"))
+    return chains.withColumn("bits", F.col("chain").bitwiseAND(F.col("mask")))
 
 
 def within_budgets(apart: Column, max_bits: int, segments: int) -> Column:
@@ -92,7 +104,7 @@ def within_budgets(apart: Column, max_bits: int, segments: int) -> Column:
     return out
 
 
-def print_links(prints: DataFrame, max_bits: int = 2, segments: int = 16) -> DataFrame:
+def print_links(prints: DataFrame, max_bits: int = 2, segments: int = 8) -> DataFrame:
     """Links ``a``, ``b`` that join all fingerprints within ``max_bits`` bits, by their ``first`` document.
 
     ``prints`` has distinct fingerprints. Not every near pair has a link of
@@ -101,12 +113,13 @@ def print_links(prints: DataFrame, max_bits: int = 2, segments: int = 16) -> Dat
     if not 0 <= max_bits <= 2 or 64 % segments:
         raise ValueError("max_bits must be 0 to 2, and segments divide 64")
     keyed = chain_keys(prints, max_bits, segments)
-    held = keyed.groupBy("start", "bits").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
-    keyed = stored(keyed.join(held, ["start", "bits"]))
+    key = ["start", "mask", "bits"]
+    held = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
+    keyed = stored(keyed.join(held, key))
     few = keyed.filter(F.col("held") <= PAIRED)
-    other = few.select("start", "bits", F.col("chain").alias("chain2"), F.col("first").alias("first2"))
+    other = few.select(*key, F.col("chain").alias("chain2"), F.col("first").alias("first2"))
     near = within_budgets(F.col("chain").bitwiseXOR(F.col("chain2")), max_bits, segments)
-    pairs = few.join(other, ["start", "bits"]).filter((F.col("first") < F.col("first2")) & near)
+    pairs = few.join(other, key).filter((F.col("first") < F.col("first2")) & near)
     pairs = pairs.select(F.col("first").alias("a"), F.col("first2").alias("b"))
 
     many = keyed.filter(F.col("held") > PAIRED).select(turned(F.col("chain"), 64 - F.col("start")).alias("print"), "first").distinct()
@@ -121,7 +134,7 @@ def print_links(prints: DataFrame, max_bits: int = 2, segments: int = 16) -> Dat
     return pairs.unionByName(around.join(hubs, "value").filter("a <> first").select("a", F.col("first").alias("b")))
 
 
-def near_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, segments: int = 16) -> DataFrame:
+def near_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, segments: int = 8) -> DataFrame:
     """``doc_id``, ``mark``, ``print`` and ``component_id``: the smallest doc_id reachable over near fingerprints.
 
     Documents without words have fingerprint 0 and are linked like any other.
