@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from venuegrid.session import require_checkpoint_dir
 
@@ -56,11 +53,11 @@ def global_rank(
     tied rows share a rank.
 
     Plan: count rows per distinct sort key (an aggregation, skew-safe); sort
-    those keys with a range shuffle; in each sorted partition add a running
-    count with Arrow; checkpoint that so the partition layout is fixed; add
-    the total of all earlier partitions (a table with one row per partition,
-    which is what is broadcast); join the ranks back on the sort key. Nothing
-    is collected to the driver and no task sees more than its range.
+    those keys with a range shuffle; checkpoint them so the partition layout is
+    fixed; add a running count inside each partition and the total of all
+    earlier partitions (a table with one row per partition, which is what is
+    broadcast); join the ranks back on the sort key. Nothing is collected to
+    the driver and no task sees more than its range.
     """
     require_checkpoint_dir(df.sparkSession)
     # The input is read twice (key counts, then the join back); materialise it once.
@@ -68,23 +65,9 @@ def global_rank(
     names = [c for c, _ in order]
     sort_cols = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in order]
     counts = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    with_pid = counts.orderBy(*sort_cols).withColumn("_pid", F.spark_partition_id())
-    out_schema = T.StructType(with_pid.schema.fields + [T.StructField("_before", T.LongType())])
-
-    def _prefix_counts(batches):
-        # Running count of rows before each distinct key in one sorted partition.
-        seen = 0
-        for batch in batches:
-            n = batch.column("_n")
-            if batch.num_rows:
-                running = pc.cumulative_sum(n)
-                before = pc.add(pc.subtract(running, n), seen)
-                seen += pc.sum(n).as_py()
-            else:
-                before = pa.array([], pa.int64())
-            yield batch.append_column("_before", before.cast(pa.int64()))
-
-    local = with_pid.mapInArrow(_prefix_counts, out_schema).checkpoint(eager=True)
+    local = counts.orderBy(*sort_cols).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("_pid").orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, -1)
+    running = local.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
 
     totals = local.groupBy("_pid").agg(F.sum("_n").alias("_tot"))
     offsets = totals.select(
@@ -94,7 +77,7 @@ def global_rank(
             F.lit(0),
         ).alias("_off"),
     )
-    ranks = local.join(F.broadcast(offsets), "_pid").select(
+    ranks = running.join(F.broadcast(offsets), "_pid").select(
         *[F.col(c).alias(f"_k_{c}") for c in names],
         (F.col("_off") + F.col("_before") + 1).alias(rank_col),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from venuegrid.constants import ARRIVAL
 from venuegrid.functions.extract import address_neighborhood, extract_address, extract_phone, extract_rating
 from venuegrid.functions.text import blank_to_null, trim_ws
 from venuegrid.functions.urls import url_host
-from venuegrid.operators.pages import page_cutoff, page_cutoff_from_meta, page_meta, quarantine_reasons
+from venuegrid.operators.pages import page_cutoff, page_cutoff_from_meta, page_meta, quarantine_reasons, store_parsed
 from venuegrid.operators.parse import (
     CLEANING_PROFILES,
     category_label,
@@ -21,6 +23,7 @@ from venuegrid.operators.parse import (
 from venuegrid.operators.ranking import first_per_group
 from venuegrid.operators.terms import slug_labels
 from venuegrid.plans import ingest as I
+from venuegrid.session import fresh_work_dir
 from venuegrid.sources.responses import PAGE_KEY, read_place_responses, read_web_responses
 from venuegrid.sources.tables import LISTING_TABLES, URL_COLUMN, read_listing_table, read_stored_listings, read_table, read_table_if_any
 
@@ -121,7 +124,8 @@ def category_label_from(spark: SparkSession, root: str) -> DataFrame:
 def _ingest(spark: SparkSession, root: str, c: I.Collector, pages: bool = True) -> DataFrame:
     terms = read_table(spark, root, "search_terms") if c.profile == "smart" else None
     site = read_table(spark, root, "site_pages") if pages else None
-    return I.ingest(c, _responses(spark, root), read_table_if_any(spark, root, c.stored_table), site, terms)
+    responses = store_parsed(_responses(spark, root).filter(F.col("profile") == c.profile), fresh_work_dir(spark, "pages"))
+    return I.ingest(c, responses, read_table_if_any(spark, root, c.stored_table), site, terms)
 
 
 def places_ingest_from(spark: SparkSession, root: str) -> DataFrame:
@@ -147,18 +151,22 @@ def smart_ingest_from(spark: SparkSession, root: str) -> DataFrame:
 def page_yield_from(spark: SparkSession, root: str) -> DataFrame:
     """Per counted page: raw results and how many became new listings.
 
-    Pages are cut off once for all collectors; each collector then keys and
-    deduplicates its own results against its stored table.
+    All collectors share one parse, one cutoff and one search for the first
+    listing of each key that no stored table has.
     """
-    responses = _responses(spark, root)
+    responses = store_parsed(_responses(spark, root), fresh_work_dir(spark, "pages"))
     counted_keys = page_cutoff_from_meta(page_meta(responses)).filter("counted").checkpoint()
     counted = counted_keys.select(
         *PAGE_KEY, "profile", "query", F.col("n_results").cast("bigint").alias("raw_results")
     )
-    news = None
-    for c in I.COLLECTORS.values():
-        y = I.new_yield(c, I.new_rows(c, read_table_if_any(spark, root, c.stored_table), responses, counted_keys))
-        news = y if news is None else news.unionByName(y)
+    listings = I.listing_candidates(responses).select("profile", "entity_type", "dedup_key", *ARRIVAL)
+    first = I.first_arrivals(listings.join(counted_keys.select(*PAGE_KEY), list(PAGE_KEY), "left_semi"))
+    saved = [(c, read_table_if_any(spark, root, c.stored_table)) for c in I.COLLECTORS.values()]
+    keys = [I.listing_keys(c, I.stored_rows(c, rows)).select(F.lit(c.profile).alias("profile"), "entity_type", F.col("_key").alias("dedup_key"))
+            for c, rows in saved if rows is not None]
+    if keys:
+        first = first.join(reduce(DataFrame.unionByName, keys), ["profile", "entity_type", "dedup_key"], "left_anti")
+    news = first.groupBy(*PAGE_KEY, "profile").agg(F.count(F.lit(1)).alias("new_results"))
     joined = counted.join(news, [*PAGE_KEY, "profile"], "left")
     return joined.select(
         *PAGE_KEY, "profile", "query", "raw_results",

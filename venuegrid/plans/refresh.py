@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuegrid.operators.links import harvested_links
 from venuegrid.operators.outreach import outreach_list
+from venuegrid.operators.pages import store_parsed
 from venuegrid.plans import ingest as I
 from venuegrid.plans.master import master_directory, write_master
 from venuegrid.session import fresh_work_dir
@@ -21,12 +23,17 @@ from venuegrid.sources.tables import read_contact_lines, read_table, read_table_
 
 
 def refreshed_listings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three collectors' outputs, as the listing tables the merge reads."""
-    responses = read_table(spark, root, "search_responses")
-    pages = read_table(spark, root, "site_pages")
+    """The three collectors' outputs, as the listing tables the merge reads.
+
+    Response bodies are parsed and homepages searched for links once for all collectors.
+    """
+    collectors = (I.PLACES, I.WEB, I.SUPERMARKET)
+    responses = read_table(spark, root, "search_responses").filter(F.col("profile").isin(*[c.profile for c in collectors]))
+    responses = store_parsed(responses, fresh_work_dir(spark, "pages"))
+    links = harvested_links(read_table(spark, root, "site_pages")).checkpoint()
     out = {}
-    for c in (I.PLACES, I.WEB, I.SUPERMARKET):
-        rows = I.ingest(c, responses, read_table_if_any(spark, root, c.stored_table), pages)
+    for c in collectors:
+        rows = I.ingest(c, responses, read_table_if_any(spark, root, c.stored_table), links)
         rows = rows.drop("is_new")
         if c.stored_table == "market_listings":
             rows = rows.withColumn("profile", F.lit(c.profile))
