@@ -160,6 +160,15 @@ def test_near_duplicate_names_odd_rows(spark):
     assert {tuple(r) for r in got} == brute_pairs(names) and len(got) == 5
 
 
+def test_near_duplicate_names_shuffle_no_pairs(spark):
+    """Pairs come from the last shuffle's join, so those that only share a trigram are never shuffled or stored."""
+    rows = [("x", f"Golden {i:04}") for i in range(200)]  # made up; all share the trigrams of one word
+    found = near_duplicate_names(spark.createDataFrame(rows, "neighborhood string, name string"))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert "gram" in next(line for line in plan if "Join" in line)
+    assert {tuple(r) for r in found.collect()} == brute_pairs(rows)
+
+
 def test_search_backlog_by_hand(spark):
     # Made-up responses: a full page holds 20 web results, a maps page may name the next one.
     web = lambda n: '{"web": {"results": [' + ", ".join(['{"title": "a"}'] * n) + "]}}"
