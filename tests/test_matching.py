@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 from venuegrid.operators.matching import probable_matches
+from venuegrid.operators.pair_blocks import pairs_with_alike, pairs_with_equal
+from venuegrid.session import require_checkpoint_dir
 
 SCHEMA = "name string, neighborhood string, phone string, website_url string, full_address string"
 
@@ -43,3 +48,26 @@ def test_planted_copies_are_found(spark):
 def test_few_venues(spark):
     assert probable_matches(spark.createDataFrame([], SCHEMA)).count() == 0
     assert probable_matches(spark.createDataFrame([("A", "B", None, None, None)], SCHEMA)).count() == 0
+
+
+def test_pairs_are_not_stored(spark):
+    """600 made-up venues on one site make 180,000 pairs, which would take tens of megabytes."""
+    rows = [(f"Mesob {i:03}", f"Hood {i % 7}", None, "http://shared.example", None) for i in range(600)]
+    require_checkpoint_dir(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = sum(f.stat().st_size for f in folder.rglob("part-*"))
+    probable_matches(spark.createDataFrame(rows, SCHEMA)).count()
+    stored = sum(f.stat().st_size for f in folder.rglob("part-*")) - before
+    assert 0 < stored < 1_000_000
+
+
+def test_blocks_meet_once(spark):
+    """Groups of many small blocks give the same pairs as plain loops."""
+    rng = random.Random(5)
+    rows = [(rng.choice(["x", "y", None]), [*{rng.randrange(12) for _ in range(rng.randrange(7))}], i) for i in range(150)]
+    table = spark.createDataFrame(rows, "key string, grams array<bigint>, row int")
+    both = [(a, b) for a, b in combinations(rows, 2) if a[0] is not None and a[0] == b[0]]
+    equal = [tuple(r) for r in pairs_with_equal(table.drop("grams"), ["key"], size=9).collect()]
+    assert sorted(equal) == [(a[2], b[2]) for a, b in both]
+    alike = [tuple(r) for r in pairs_with_alike(table, ["key"], 0.5, size=9).collect()]
+    assert sorted(alike) == [(a[2], b[2]) for a, b in both if 2 * len({*a[1]} & {*b[1]}) >= len({*a[1]} | {*b[1]}) > 0]

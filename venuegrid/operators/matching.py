@@ -13,7 +13,6 @@ of patterns is fixed.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,8 @@ from pyspark.sql import functions as F
 from venuegrid.constants import UNKNOWN_HOOD
 from venuegrid.functions.contacts import normalize_phone
 from venuegrid.functions.urls import url_host
-from venuegrid.operators.similar_names import near_duplicate_names, plain_name
+from venuegrid.operators.pair_blocks import pairs_with_alike, pairs_with_equal
+from venuegrid.operators.similar_names import plain_name, trigrams
 from venuegrid.session import require_checkpoint_dir
 
 #: Levels of agreement of each field; -1 stands for a missing value, which tells nothing.
@@ -52,17 +52,22 @@ def pattern_counts(pairs: DataFrame) -> dict[Pattern, int]:
     return {tuple(r)[:-1]: r["count"] for r in rows}
 
 
-def candidate_pairs(venues: DataFrame, least: float) -> DataFrame:
-    """Pairs of venues worth a comparison, each once, by name and neighbourhood."""
-    named = lambda c: F.struct(F.col(c).alias("name"), "neighborhood")
-    found = [near_duplicate_names(venues, least).select(named("name_a").alias("a"), named("name_b").alias("b"))]
-    for field in ("phone", "website"):
-        # Venues that share a phone or site but no start of a name are no misspelt copies of each other.
-        keyed = venues.filter(F.col("v")[field].isNotNull()).select(
-            F.col("v")[field].alias("key"), F.substring("v.name", 1, 3).alias("start"), F.struct("name", "neighborhood").alias("id"))
-        pairs = keyed.withColumnRenamed("id", "a").join(keyed.withColumnRenamed("id", "b"), ["key", "start"])
-        found.append(pairs.filter("a < b").select("a", "b"))
-    return reduce(DataFrame.unionByName, found).distinct()
+def candidate_pairs(venues: DataFrame, least: float, equal: bool = False) -> DataFrame:
+    """Pairs of venues worth a comparison, each once, as structs ``a`` and ``b`` of the columns of ``venues``.
+
+    Pairs are made where they are used and never stored, as they can outgrow
+    the venues by far. With ``equal``, only those with equal names are made.
+    """
+    row = F.struct("name", "neighborhood", "v").alias("row")
+    start = (F.col("v.name") if equal else F.substring("v.name", 1, 3)).alias("start")
+    a, b = F.col("a.v"), F.col("b.v")
+    # Venues that share a phone or site but no start of a name are no misspelt copies of each other.
+    same = lambda field: F.coalesce((a[field] == b[field]) & (F.substring(a["name"], 1, 3) == F.substring(b["name"], 1, 3)), F.lit(False))
+    by_phone, by_site = (pairs_with_equal(venues.select(F.col("v")[field].alias("key"), start, row), ["key", "start"]) for field in ("phone", "website"))
+    named = venues.select("neighborhood", start, trigrams("v.name").alias("grams"), row).filter("size(grams) > 0")
+    by_name = pairs_with_equal(named.drop("grams"), ["neighborhood", "start"]) if equal else pairs_with_alike(named.drop("start"), ["neighborhood"], least)
+    # A pair counts where it is found first.
+    return by_phone.unionByName(by_site.filter(~same("phone"))).unionByName(by_name.filter(~same("phone") & ~same("website")))
 
 
 def random_pairs(venues: DataFrame) -> DataFrame:
@@ -111,13 +116,12 @@ def probable_matches(venues: DataFrame, probability: float = 0.9, least: float =
     """
     require_checkpoint_dir(venues.sparkSession)
     venues = compared_fields(venues).checkpoint()
-    pairs = candidate_pairs(venues, least).select(*[F.col(side)[c].alias(f"{c}_{side}") for side in ("a", "b") for c in ("name", "neighborhood")])
-    for side in ("a", "b"):
-        pairs = pairs.join(venues.toDF(f"name_{side}", f"neighborhood_{side}", side), [f"name_{side}", f"neighborhood_{side}"])
-    pairs = pairs.checkpoint()
+    pairs = candidate_pairs(venues, least).select(F.col("a.v").alias("a"), F.col("b.v").alias("b"))
     learned = match_probabilities(pattern_counts(pairs), pattern_counts(random_pairs(venues)), venues.count())
+    learned = {p: x for p, x in learned.items() if x >= probability}
     schema = ", ".join(f"{f} int" for f in FIELDS) + ", probability double"
-    likely = F.broadcast(venues.sparkSession.createDataFrame([(*p, x) for p, x in learned.items() if x >= probability], schema))
+    likely = F.broadcast(venues.sparkSession.createDataFrame([(*p, x) for p, x in learned.items()], schema))
     names = ["name_a", "neighborhood_a", "name_b", "neighborhood_b"]
-    out = pairs.select(*names, *agreement(F.col("a"), F.col("b"))).join(likely, list(FIELDS))
+    named = [F.col(side)[c].alias(f"{c}_{side}") for side in ("a", "b") for c in ("name", "neighborhood")]
+    out = candidate_pairs(venues, least, equal=all(p[0] == 2 for p in learned)).select(*named, *agreement(F.col("a.v"), F.col("b.v"))).join(likely, list(FIELDS))
     return out.select(*names, "probability", *[F.col(f).alias(f"{f}_level") for f in FIELDS])
