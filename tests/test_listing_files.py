@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
+import pytest
+
+from venuegrid.sources.csv_records import csv_records
 from venuegrid.sources.listing_files import ListingFile, load_listing_files, read_listing_files
 
 
@@ -32,3 +36,23 @@ def test_files_with_different_headers(spark, tmp_path):
 def test_no_files(spark, tmp_path):
     listings, bad = read_listing_files(spark, [ListingFile(str(tmp_path / "missing.csv"), "web_listings", "bars")])
     assert listings.count() == bad.count() == 0 and dict(listings.dtypes)["rating"] == "double"
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_large_files_are_read_in_parts(spark, tmp_path, line_end):
+    values = ['plain', 'a "b", c', 'two\nlines', '"', '\n\n"\n,', ',"\n","', '5" pipe', "x" * 90 + "\n" + "y" * 90, " ካ "]
+    values = [v for v in values if line_end == "\n" or "\n" not in v] + ["z"]
+    rows = [(f"{i}", values[i * i % len(values)], values[i % len(values)]) for i in range(400)]
+    quoted = lambda v: '"' + v.replace('"', '""') + '"' if re.search('^"|[,\n]', v) else v
+    path = tmp_path / "bars.csv"
+    path.write_bytes(line_end.join(["name,phone,address", *[",".join(map(quoted, r)) for r in rows], "too,few", ""]).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "150")
+    try:
+        assert csv_records(spark, [str(path)], line_end).count() == 401
+        parts = spark.read.text(str(path)).select("_metadata.file_block_start").distinct().count()
+        listings, bad = read_listing_files(spark, [ListingFile(str(path), "web_listings", "bars")])
+        assert sorted(map(tuple, listings.select("name", "phone", "full_address").collect())) == sorted(rows)
+        assert [r.line for r in bad.collect()] == ["too,few"] and (parts > 20 or line_end == "\r")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuegrid.constants import SOURCE_MAPS, SOURCE_WEB
-from venuegrid.session import require_checkpoint_dir
+from venuegrid.sources.csv_records import csv_records
 from venuegrid.sources.sinks import CSV_READ
 from venuegrid.sources.tables import typed_rating, typed_review_count, typed_scraped_at
 
@@ -32,6 +32,8 @@ COLUMN_NAMES = {
 }
 TYPED = {"rating": typed_rating, "review_count": typed_review_count, "scraped_at": typed_scraped_at}
 BAD_LINE, FILE = "_bad_line", "_file"
+# For one record at a time: its line breaks all belong to values.
+RECORD_READ = {k: v for k, v in CSV_READ.items() if k not in ("header", "multiLine")} | {"columnNameOfCorruptRecord": BAD_LINE}
 
 
 class ListingFile(NamedTuple):
@@ -47,8 +49,8 @@ def file_key(uri: str) -> str:
     return re.sub(r"^(\w+):/+", r"\1:/", uri)
 
 
-def file_header(spark: SparkSession, path: str) -> tuple[str, tuple[str, ...]] | None:
-    """A file's key and column names; None when it is missing or too small to hold rows.
+def file_header(spark: SparkSession, path: str) -> tuple[str, tuple[str, ...], str] | None:
+    """A file's key, column names and line end; None when it is missing or too small to hold rows.
 
     Only the first line is read, through the file system that Spark uses.
     """
@@ -57,13 +59,14 @@ def file_header(spark: SparkSession, path: str) -> tuple[str, tuple[str, ...]] |
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p) or fs.getFileStatus(p).getLen() < MIN_BYTES:
         return None
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    reader = jvm.java.util.Scanner(fs.open(p), "UTF-8")
     try:
-        line = reader.readLine()
+        line = reader.findWithinHorizon(r"[^\r\n]*+(\r\n?|\n)?", 0)
     finally:
         reader.close()
-    names = next(csv.reader([line.removeprefix("﻿")]), [])
-    return file_key(fs.makeQualified(p).toUri().toString()), tuple(name.strip() for name in names)
+    text = line.rstrip("\r\n")
+    names = next(csv.reader([text.removeprefix("﻿")]), [])
+    return file_key(fs.makeQualified(p).toUri().toString()), tuple(name.strip() for name in names), line[len(text):] or "\n"
 
 
 def typed(name: str, text: Column) -> Column:
@@ -74,23 +77,21 @@ def typed_null(name: str) -> Column:
     return typed(name, F.lit(None).cast("string"))
 
 
-def read_with_header(spark: SparkSession, paths: list[str], header: tuple[str, ...]) -> DataFrame:
-    """Lines of files that share one header, with the columns of ``COLUMN_NAMES``.
+def read_with_header(spark: SparkSession, paths: list[str], header: tuple[str, ...], line_end: str) -> DataFrame:
+    """Records of files that share one header and line end, with the columns of ``COLUMN_NAMES``.
 
-    Columns that the header lacks are null. ``_bad_line`` holds a line whose
+    Columns that the header lacks are null. ``_bad_line`` holds a record whose
     number of fields isn't that of the header, ``_file`` the key of its file.
     """
     schema = ", ".join(f"c{i} string" for i in range(len(header))) + f", {BAD_LINE} string"
-    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", BAD_LINE)
-    for option, value in CSV_READ.items():
-        reader = reader.option(option, value)
 
     def column(name: str, aliases: tuple[str, ...]) -> Column:
         held = [F.nullif(F.col(f"c{header.index(a)}"), F.lit("")) for a in aliases if a in header]
         return typed(name, F.coalesce(*held)) if held else typed_null(name)
 
-    key = F.regexp_replace(F.col("_metadata.file_path"), r"^(\w+):/+", "$1:/")
-    return reader.csv(paths).select(*[column(*c) for c in COLUMN_NAMES.items()], BAD_LINE, key.alias(FILE))
+    key = F.regexp_replace("file", r"^(\w+):/+", "$1:/")
+    fields = csv_records(spark, paths, line_end).select(key.alias(FILE), F.from_csv("record", schema, RECORD_READ).alias("fields"))
+    return fields.select(FILE, "fields.*").select(*[column(*c) for c in COLUMN_NAMES.items()], BAD_LINE, FILE)
 
 
 def read_listing_files(spark: SparkSession, files: Iterable[ListingFile]) -> tuple[DataFrame, DataFrame]:
@@ -99,22 +100,20 @@ def read_listing_files(spark: SparkSession, files: Iterable[ListingFile]) -> tup
     Files that are missing or hold at most 10 bytes are skipped. The listings
     carry ``source_table`` and ``entity_type`` of their file; rating, review
     count and time are typed, and empty text is null. Values keep line breaks,
-    quotes, outer spaces and leading zeros. A value may go over many lines, so
-    one task reads a whole file, in bounded memory.
+    quotes, outer spaces and leading zeros. Many tasks read a large file, though
+    a value may go over many lines.
     """
     alike, known = defaultdict(list), []
     for f in files:
         found = file_header(spark, f.path)
         if found:
-            key, header = found
-            alike[header].append(f.path)
+            key, header, line_end = found
+            alike[header, line_end].append(f.path)
             known.append((key, f.source_table, f.entity_type))
-    read = [read_with_header(spark, paths, header) for header, paths in alike.items()]
+    read = [read_with_header(spark, paths, *kind) for kind, paths in alike.items()]
     if not read:
         read = [spark.createDataFrame([], f"{BAD_LINE} string, {FILE} string").select(*[typed_null(c) for c in COLUMN_NAMES], "*")]
-    # Good and bad lines come from one pass over the files.
-    require_checkpoint_dir(spark)
-    lines = reduce(DataFrame.unionByName, read).checkpoint()
+    lines = reduce(DataFrame.unionByName, read)
     origin = F.broadcast(spark.createDataFrame(known, f"{FILE} string, source_table string, entity_type string"))
     source = F.when(F.col("source_table") == "place_listings", SOURCE_MAPS).otherwise(SOURCE_WEB)
     listings = lines.filter(F.col(BAD_LINE).isNull()).join(origin, FILE).withColumn("source", source)
