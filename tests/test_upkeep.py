@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from venuegrid.constants import SUB_CITIES
+from venuegrid.operators import clusters
 from venuegrid.operators.backlog import search_backlog
 from venuegrid.operators.clusters import merge_candidates, venue_identity_clusters
+from venuegrid.operators.components import component_stars
 from venuegrid.operators.freshness import recollection_order, stale_listings
 from venuegrid.operators.history import TRACKED
 from venuegrid.operators.merge import IDENTITY, MASTER_COLUMNS, null_sentinels, prepare_master_inputs
@@ -113,6 +115,23 @@ def test_consolidated_directory_matches_union_find(spark, root):
             assert venue[c] == next((r[c] for r in listings if r[c] not in (None, "")), None), c
 
 
+def test_links_between_listings_do_not_grow_with_repeated_collection(spark, monkeypatch):
+    """Venues made up for the test, each collected 60 times."""
+    columns = ", ".join(f"{c} string" for c in MASTER_COLUMNS if c not in ("rating", "review_count", "scraped_at"))
+    schema = f"source_table string, run_id long, hood_idx int, page int, pos int, scraped_at timestamp, rating double, review_count long, {columns}"
+    venues = [("Abol", "0911000001", "https://abol.test/a"), ("Abol Cafe", "0911000001", None), ("Buna", None, "https://abol.test/b"), ("Tej", None, None)]
+    rows = [
+        {"source_table": "place_listings", "run_id": run, "hood_idx": 0, "page": 0, "pos": pos, "scraped_at": dt.datetime(2026, 1, 1) + dt.timedelta(run),
+         "name": name, "neighborhood": "Bole", "phone": phone, "website_url": url, "source": "maps", "category": f"c{run}" if pos == 2 else None}
+        for run in range(60) for pos, (name, phone, url) in enumerate(venues)]
+    links = []
+    monkeypatch.setattr(clusters, "component_stars", lambda edges: links.append(edges.count()) or component_stars(edges))
+    got = clusters.consolidated_directory(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.venue_id, r.name, r.phone, r.category, r.listings) for r in got} == {
+        ("place_listings/0/0/0/0", "Abol", "0911000001", "c59", 180), ("place_listings/0/0/0/3", "Tej", None, None, 60)}
+    assert len(links) == 2 and max(links) <= len(venues)
+
+
 def test_venue_history_matches_a_walk_through_time(spark, root):
     rows = prepare_master_inputs(stacked_listings(spark, root)).withColumn("name_key", F.lower("name")).collect()
     venue = lambda r: (r.name_key, r.neighborhood)

@@ -4,8 +4,8 @@ Two master inputs are the same venue when their normalised phones are equal
 or their website hosts are equal (hosts of aggregators and social sites
 excepted); clusters are the connected components of that relation.
 
-Each key links its listings to the smallest of them, so no pair of listings
-is ever emitted, and the components follow from those links.
+Phones and hosts are linked when one listing has both, so no pair of listings
+is ever emitted, and each listing belongs to the component of its keys.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from venuegrid.functions.contacts import normalize_phone
 from venuegrid.functions.text import blank_to_null
 from venuegrid.functions.urls import contains_any, url_host
 from venuegrid.operators.components import component_stars
-from venuegrid.operators.merge import IDENTITY, null_sentinels, prepare_master_inputs, with_resolved_neighborhood
+from venuegrid.operators.merge import IDENTITY, drop_reference_sites, null_sentinels, with_resolved_neighborhood
 from venuegrid.operators.ranking import newest_first, nulls_last
 from venuegrid.session import require_checkpoint_dir
 
@@ -31,16 +31,11 @@ def venue_host(url: Column | str) -> Column:
     return F.when(~contains_any(host, SHARED_HOST_EXCLUDED), host)
 
 
-def node_keys(nodes: DataFrame) -> DataFrame:
-    """(node, key) pairs: 'p:' + normalised phone and 'h:' + venue host."""
-    node = F.struct(*IDENTITY).alias("node")
-    phone = normalize_phone("phone")
-    host = venue_host("website_url")
-    keys = F.array_compact(F.array(
-        F.when(phone.isNotNull(), F.concat(F.lit("p:"), phone)),
-        F.when(host.isNotNull(), F.concat(F.lit("h:"), host)),
-    ))
-    return nodes.select(node, F.explode(keys).alias("key")).distinct()
+def node_keys(master_inputs: DataFrame) -> DataFrame:
+    """Each distinct input's identity and its ``keys``: 'p:' + normalised phone and 'h:' + venue host."""
+    keys = F.array_compact(F.array(F.concat(F.lit("p:"), normalize_phone("phone")), F.concat(F.lit("h:"), venue_host("website_url"))))
+    return master_inputs.select(*IDENTITY, keys.alias("keys")).groupBy(*IDENTITY).agg(
+        F.array_distinct(F.flatten(F.collect_set("keys"))).alias("keys"))
 
 
 def venue_identity_clusters(master_inputs: DataFrame) -> DataFrame:
@@ -51,20 +46,18 @@ def venue_identity_clusters(master_inputs: DataFrame) -> DataFrame:
     joined by '/'.
     """
     require_checkpoint_dir(master_inputs.sparkSession)
-    keys = node_keys(master_inputs).checkpoint(eager=True)
-    links = keys.join(keys.groupBy("key").agg(F.min("node").alias("first")), "key").select("node", "first")
-    nodes = master_inputs.select(F.struct(*IDENTITY).alias("node")).distinct()
-    labels = nodes.join(component_stars(links), "node", "left").select("node", F.coalesce("component", "node").alias("label"))
-    labels = labels.checkpoint(eager=True)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    out = labels.join(sizes, "label")
-    lbl = F.col("label")
-    cluster_id = F.concat_ws("/", *[lbl[c].cast("string") for c in IDENTITY])
-    return out.select(
-        *[F.col("node")[c].alias(c) for c in IDENTITY],
-        cluster_id.alias("cluster_id"),
-        F.col("cluster_size").cast("bigint"),
-    )
+    nodes = node_keys(master_inputs).withColumn("key", F.try_element_at("keys", F.lit(1))).checkpoint()
+    node_id = lambda node: F.concat_ws("/", *[node(c).cast("string") for c in IDENTITY])
+    # Far fewer keys than listings: the keys of one listing are linked, and each listing follows its first key.
+    links = nodes.filter("size(keys) > 1").select("key", F.explode("keys").alias("other")).filter("key <> other").distinct()
+    keyed = nodes.filter("key is not null")
+    held = keyed.groupBy("key").agg(F.min(F.struct(*IDENTITY)).alias("first"), F.count(F.lit(1)).alias("n"))
+    held = held.join(component_stars(links).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("component", "key")).checkpoint()
+    clusters = held.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("cluster_size"))
+    clusters = clusters.select("root", node_id(lambda c: F.col("first")[c]).alias("cluster_id"), "cluster_size")
+    found = keyed.join(held.select("key", "root").join(clusters, "root"), "key").select(*IDENTITY, "cluster_id", "cluster_size")
+    alone = nodes.filter("key is null").select(*IDENTITY, node_id(F.col).alias("cluster_id"), F.lit(1).cast("bigint").alias("cluster_size"))
+    return found.unionByName(alone)
 
 
 def merge_candidates(master_inputs: DataFrame) -> DataFrame:
@@ -98,17 +91,25 @@ def consolidated_directory(union: DataFrame) -> DataFrame:
     listings; those of reference sites can link others but are no part of the
     result.
     """
-    clusters = venue_identity_clusters(null_sentinels(union).filter("name is not null")).drop("cluster_size")
-    nodes = prepare_master_inputs(union).withColumn("google_maps_url", blank_to_null("google_maps_url")).dropDuplicates(list(IDENTITY))
-    nodes = nodes.join(clusters, list(IDENTITY)).withColumn("node", F.struct(*IDENTITY)).checkpoint()
-    shared = F.array(F.concat(F.lit("c:"), "cluster_id"), F.concat(F.lit("n:"), F.lower("name")))
-    keys = nodes.select("node", "neighborhood", F.explode(shared).alias("key"))
-    firsts = keys.groupBy("neighborhood", "key").agg(F.min("node").alias("first"))
-    stars = component_stars(keys.join(firsts, ["neighborhood", "key"]).select("node", "first"))
-    venues = nodes.join(stars, "node", "left").withColumn("venue", F.coalesce("component", "node"))
-    order = [nulls_last(F.col("scraped_at")), newest_first(F.col("scraped_at")), F.col("source"), F.col("node")]
-    newest = [F.min(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value"))))["value"].alias(c) for c in MERGED_COLUMNS]
-    merged = venues.groupBy("venue", "neighborhood").agg(
-        *newest, F.array_join(F.array_sort(F.collect_set("source")), LINK_SEP).alias("sources"), F.count(F.lit(1)).alias("listings"))
-    venue_id = F.concat_ws("/", *[F.col("venue")[c].cast("string") for c in IDENTITY])
+    require_checkpoint_dir(union.sparkSession)
+    cleaned = null_sentinels(union.withColumn("stated_url", F.col("website_url"))).filter("name is not null")
+    cleaned = with_resolved_neighborhood(cleaned).withColumn("google_maps_url", blank_to_null("google_maps_url")).checkpoint()
+    nodes = drop_reference_sites(cleaned, url="stated_url").withColumn("name_key", F.lower("name"))
+    # Listings of one name are one venue anyway, so names are linked and merged, not listings.
+    name = ["neighborhood", "name_key"]
+    held = nodes.select(*IDENTITY, *name).distinct().join(venue_identity_clusters(cleaned), list(IDENTITY))
+    held = held.groupBy(*name, "cluster_id").agg(F.count(F.lit(1)).alias("listings")).checkpoint()
+    firsts = held.groupBy("neighborhood", "cluster_id").agg(F.min("name_key").alias("first"), F.count(F.lit(1)).alias("names")).filter("names > 1")
+    links = held.join(firsts, ["neighborhood", "cluster_id"]).select(F.struct(*name).alias("a"), F.struct("neighborhood", F.col("first").alias("name_key")).alias("b"))
+    stars = component_stars(links).select("node.*", F.col("component.name_key").alias("venue"))
+    venues = held.groupBy(*name).agg(F.sum("listings").alias("listings")).join(stars, name, "left").withColumn("venue", F.coalesce("venue", "name_key"))
+
+    node = F.struct(*IDENTITY)
+    order = F.struct(nulls_last(F.col("scraped_at")), newest_first(F.col("scraped_at")), F.col("source"), node)
+    newest = [F.min(F.when(F.col(c).isNotNull(), F.struct(order, F.col(c).alias("value")))).alias(c) for c in MERGED_COLUMNS]
+    by_name = nodes.groupBy(*name).agg(*newest, F.min(node).alias("node"), F.collect_set("source").alias("sources"))
+    merged = by_name.join(venues, name).groupBy("neighborhood", "venue").agg(
+        *[F.min(c)["value"].alias(c) for c in MERGED_COLUMNS], F.min("node").alias("node"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_set("sources")))), LINK_SEP).alias("sources"), F.sum("listings").alias("listings"))
+    venue_id = F.concat_ws("/", *[F.col("node")[c].cast("string") for c in IDENTITY])
     return merged.select(venue_id.alias("venue_id"), "neighborhood", *MERGED_COLUMNS, "sources", "listings")
