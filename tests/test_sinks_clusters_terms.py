@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from venuegrid.functions.contacts import normalize_phone
@@ -137,3 +138,9 @@ def test_term_model_predicts_held_out_replies(spark):
     slug_accuracy = sum(r.ps == r.slug for r in joined if r.is_valid) / max(1, sum(r.is_valid for r in joined))
     assert accuracy >= 0.9
     assert slug_accuracy >= 0.8
+
+
+def test_term_model_works_after_metrics_were_observed(spark):
+    spark.range(1).observe(Observation(), F.count(F.lit(1)).alias("n")).count()
+    out = term_validity(read_table(spark, _root("sf0.01"), "search_terms")).collect()
+    assert out and all(0 <= r.p_valid <= 1 for r in out)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from venuegrid.constants import WS
 from venuegrid.functions.text import trim_ws
 from venuegrid.operators.terms import parse_term_replies, term_slug
+from venuegrid.session import fresh_work_dir
 
 
 def term_text(raw: Column | str) -> Column:
@@ -57,12 +58,17 @@ def fit_validity(labelled: DataFrame) -> PipelineModel:
     The training rows are kept in memory for the fit: the optimiser passes
     over them once per iteration, and recomputing the reply parsing each
     time would dominate. A lost block is recomputed from its lineage.
+
+    A fitted model keeps a summary that holds the session, which can't be sent
+    to tasks once the session has observed metrics. A saved model has no summary.
     """
+    path = fresh_work_dir(labelled.sparkSession, "term-validity")
     train = _features(labelled.filter("from_model")).withColumn("label", F.col("is_valid").cast("double")).persist()
     try:
-        return validity_pipeline().fit(train)
+        validity_pipeline().fit(train).save(path)
     finally:
         train.unpersist()
+    return PipelineModel.load(path)
 
 
 def text_votes(labelled: DataFrame) -> DataFrame:
